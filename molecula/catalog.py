@@ -17,7 +17,8 @@ from molecula.plans.ingest import run_ingest_job
 from molecula.plans.process import run_process_job
 from molecula.session import input_key, work_dir
 from molecula.sources.tables import Tables
-from molecula.streaming.counts import incremental_count_matrix_job, streaming_demux_counts_job
+from molecula.streaming.counts import (PLAN_VERSION, incremental_count_matrix_job,
+                                       streaming_demux_counts_job)
 
 # Folder exclusions, name globs and anchored name patterns used for listings.
 EXCLUDE_PATTERNS = ["tmp", "fork0", "*.pickle", "_*"]
@@ -164,7 +165,7 @@ def process_runs(spark, root) -> DataFrame:
     """Run the whole processing job, writing its tables, and return the matrices."""
     t = _t(spark, root)
     out = work_dir(spark, "process_runs", input_key(root))
-    return run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out)
+    return run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out, resume=False)
 
 
 # Cells
@@ -322,12 +323,14 @@ def ingest_reads(spark, root) -> DataFrame:
 def streaming_demux_counts(spark, root) -> DataFrame:
     t = _t(spark, root)
     schema = t.seq_reads.schema
-    return streaming_demux_counts_job(spark, t.path("seq_reads"), schema, t.sheet_rows,
-                                      work_dir(spark, "streaming_demux_counts", input_key(root)))
+    return streaming_demux_counts_job(spark, t.root, schema, t.sheet_rows,
+                                      work_dir(spark, "streaming_demux_counts", PLAN_VERSION, input_key(root)),
+                                      name_glob="seq_reads.parquet")
 
 
 def incremental_count_matrix(spark, root) -> DataFrame:
     t = _t(spark, root)
     schema = t.seq_reads.schema
-    return incremental_count_matrix_job(spark, t.path("seq_reads"), schema, t.sheet_rows,
-                                        work_dir(spark, "incremental_count_matrix", input_key(root)))
+    return incremental_count_matrix_job(spark, t.root, schema, t.sheet_rows,
+                                        work_dir(spark, "incremental_count_matrix", PLAN_VERSION, input_key(root)),
+                                        name_glob="seq_reads.parquet")

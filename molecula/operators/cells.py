@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molecula.operators.demux import assigned_reads
+from molecula.operators.demux import DEMUX_CTES, assigned_reads
 from molecula.operators.matrix import count_umis
 from molecula.operators.ranking import exact_median, positions_within
-from molecula.operators.runs import run_study_keys
+from molecula.operators.runs import RUN_KEYS_CTE, run_study_keys
 
 BARCODE_KEYS = ["run_id", "sample", "barcode"]
 SAMPLE_KEYS = ["run_id", "sample"]
@@ -320,3 +320,163 @@ def saturation_curve(reads: DataFrame, sheet: DataFrame, seed: int = 42,
     return out.select(*SAMPLE_KEYS, frac.alias("fraction"), "reads", "molecules",
                       F.when(F.col("_cells") > 0, F.col("molecules") / F.col("_cells")).alias("mean_umis_per_cell"),
                       F.when(F.col("reads") > 0, 1 - F.col("molecules") / F.col("reads")).alias("saturation"))
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+CELL_CTES = DEMUX_CTES + """,
+bc AS (
+  SELECT run_id, sample, barcode, sum(umi_count) AS umis, count(*) AS genes
+  FROM counts GROUP BY run_id, sample, barcode),
+ranked AS (
+  SELECT run_id, sample, barcode, umis,
+         row_number() OVER w AS rank,
+         sum(umis) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         sum(umis) OVER (PARTITION BY run_id, sample) AS total,
+         count(*) OVER (PARTITION BY run_id, sample) AS n
+  FROM bc WHERE umis > 0
+  WINDOW w AS (PARTITION BY run_id, sample ORDER BY umis DESC, barcode)),
+robust_max AS (
+  SELECT run_id, sample, umis AS m FROM ranked WHERE rank = ceil(0.01 * least(3000, n))),
+calls AS (
+  SELECT r.run_id, r.sample, r.barcode, r.umis, r.umis >= m.m / 10.0 AS is_cell
+  FROM ranked r JOIN robust_max m ON m.run_id = r.run_id AND m.sample = r.sample),
+filtered AS (
+  SELECT c.* FROM counts c JOIN calls k
+    ON k.run_id = c.run_id AND k.sample = c.sample AND k.barcode = c.barcode
+  WHERE k.is_cell),
+gene_sum AS (
+  SELECT f.run_id, f.sample, f.gene_id, g.gene_name, sum(f.umi_count) AS umis, count(*) AS cells,
+         count(*) / max(nc.n) AS cell_share
+  FROM filtered f
+  JOIN (SELECT run_id, sample, count(DISTINCT barcode) AS n FROM filtered GROUP BY run_id, sample) nc
+    ON nc.run_id = f.run_id AND nc.sample = f.sample
+  LEFT JOIN genes g ON g.gene_id = f.gene_id
+  GROUP BY f.run_id, f.sample, f.gene_id, g.gene_name)
+"""
+
+CELL_QC_METRICS_SQL = "WITH " + DEMUX_CTES + """,
+r AS (
+  SELECT run_id, sample, barcode, count(DISTINCT read_id) AS reads,
+         count(DISTINCT read_id) FILTER (WHERE gene_id IS NOT NULL) AS mapped_reads
+  FROM assigned GROUP BY run_id, sample, barcode),
+m AS (
+  SELECT c.run_id, c.sample, c.barcode, sum(c.umi_count) AS umis, count(*) AS genes,
+         sum(CASE WHEN g.chrom = 'MT' THEN c.umi_count ELSE 0 END) AS mito
+  FROM counts c LEFT JOIN genes g ON g.gene_id = c.gene_id
+  GROUP BY c.run_id, c.sample, c.barcode)
+SELECT r.run_id, r.sample, r.barcode, r.reads, r.mapped_reads, coalesce(m.umis, 0) AS umis,
+       coalesce(m.genes, 0) AS genes,
+       CASE WHEN coalesce(m.umis, 0) > 0 THEN m.mito / m.umis END AS mito_share
+FROM r LEFT JOIN m ON m.run_id = r.run_id AND m.sample = r.sample AND m.barcode = r.barcode
+"""
+
+BARCODE_RANKS_SQL = "WITH " + CELL_CTES + """
+SELECT run_id, sample, barcode, umis, rank, running / total AS cum_share FROM ranked
+"""
+
+CELL_CALLING_SQL = "WITH " + CELL_CTES + "SELECT * FROM calls"
+
+FILTERED_MATRIX_SQL = "WITH " + CELL_CTES + "SELECT * FROM filtered"
+
+GENE_SUMMARY_SQL = "WITH " + CELL_CTES + "SELECT * FROM gene_sum"
+
+TOP_GENES_SQL = "WITH " + CELL_CTES + """
+SELECT run_id, sample, rank, gene_id, gene_name, umis, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, sample ORDER BY umis DESC, gene_id) AS rank,
+         umis / sum(umis) OVER (PARTITION BY run_id, sample) AS share
+  FROM gene_sum)
+WHERE rank <= 20
+"""
+
+NAMED_MATRIX_SQL = "WITH " + CELL_CTES + """
+SELECT f.run_id, f.sample, f.barcode, f.gene_id, g.gene_name, g.genome, f.umi_count
+FROM filtered f LEFT JOIN genes g ON g.gene_id = f.gene_id
+"""
+
+BIOTYPE_SHARE_SQL = "WITH " + DEMUX_CTES + """,
+b AS (
+  SELECT c.run_id, c.sample, coalesce(g.biotype, 'unknown') AS biotype, sum(c.umi_count) AS umis
+  FROM counts c LEFT JOIN genes g ON g.gene_id = c.gene_id
+  GROUP BY c.run_id, c.sample, coalesce(g.biotype, 'unknown'))
+SELECT *, umis / sum(umis) OVER (PARTITION BY run_id, sample) AS share FROM b
+"""
+
+PSEUDOBULK_COUNTS_SQL = "WITH " + CELL_CTES + "," + RUN_KEYS_CTE + """,
+ps AS (SELECT run_id, sample, gene_id, sum(umi_count) AS umis FROM filtered
+       GROUP BY run_id, sample, gene_id)
+SELECT 'sample' AS level, CAST(run_id AS VARCHAR) || '/' || sample AS group_key,
+       run_id, sample, gene_id, umis FROM ps
+UNION ALL
+SELECT 'study', array_to_string(string_split(k.project, '_')[3:6], '_'),
+       NULL, NULL, ps.gene_id, sum(ps.umis)
+FROM ps JOIN run_keys k ON k.run_id = ps.run_id
+GROUP BY array_to_string(string_split(k.project, '_')[3:6], '_'), ps.gene_id
+"""
+
+DUPLICATE_MOLECULES_SQL = "WITH " + DEMUX_CTES + """
+SELECT run_id, sample, copies, count(*) AS molecules FROM (
+  SELECT run_id, sample, barcode, umi, gene_id, count(DISTINCT read_id) AS copies
+  FROM assigned WHERE gene_id IS NOT NULL GROUP BY run_id, sample, barcode, umi, gene_id)
+GROUP BY run_id, sample, copies
+"""
+
+BARCODE_COLLISIONS_SQL = "WITH " + CELL_CTES + """,
+o AS (
+  SELECT run_id, barcode, sample, umis,
+         row_number() OVER (PARTITION BY run_id, barcode ORDER BY umis DESC, sample) AS rn,
+         count(*) OVER (PARTITION BY run_id, barcode) AS samples,
+         sum(umis) OVER (PARTITION BY run_id, barcode) AS total
+  FROM bc WHERE umis > 0)
+SELECT run_id, barcode, samples, sample AS top_sample, umis / total AS top_share
+FROM o WHERE rn = 1 AND samples >= 2
+"""
+
+SAMPLE_METRICS_SQL = "WITH " + CELL_CTES + """,
+pr AS (
+  SELECT run_id, sample, count(DISTINCT read_id) AS reads,
+         count(DISTINCT read_id) FILTER (WHERE gene_id IS NOT NULL) AS mapped,
+         count(DISTINCT read_id) FILTER (WHERE regexp_full_match(barcode, '[ACGT]{16}')) AS valid
+  FROM assigned GROUP BY run_id, sample),
+cm AS (
+  SELECT b.run_id, b.sample, count(*) AS cells, median(b.genes) AS median_genes,
+         median(b.umis) AS median_umis
+  FROM bc b JOIN calls k ON k.run_id = b.run_id AND k.sample = b.sample AND k.barcode = b.barcode
+  WHERE k.is_cell GROUP BY b.run_id, b.sample),
+tg AS (SELECT run_id, sample, count(DISTINCT gene_id) AS total_genes FROM filtered
+       GROUP BY run_id, sample),
+mol AS (SELECT run_id, sample, sum(umi_count) AS molecules FROM counts GROUP BY run_id, sample)
+SELECT pr.run_id, pr.sample, pr.reads, pr.mapped / pr.reads AS mapped_share,
+       pr.valid / pr.reads AS valid_barcode_share, coalesce(cm.cells, 0) AS cells,
+       CASE WHEN cm.cells > 0 THEN pr.reads / cm.cells END AS reads_per_cell,
+       cm.median_genes, cm.median_umis, coalesce(tg.total_genes, 0) AS total_genes,
+       CASE WHEN pr.mapped > 0 THEN 1 - coalesce(mol.molecules, 0) / pr.mapped END AS saturation
+FROM pr
+LEFT JOIN cm ON cm.run_id = pr.run_id AND cm.sample = pr.sample
+LEFT JOIN tg ON tg.run_id = pr.run_id AND tg.sample = pr.sample
+LEFT JOIN mol ON mol.run_id = pr.run_id AND mol.sample = pr.sample
+"""
+
+SATURATION_CURVE_SQL = "WITH " + CELL_CTES + """,
+fr AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS f),
+ar AS (
+  SELECT DISTINCT run_id, read_id, sample, barcode, umi, gene_id,
+         CAST('0x' || substr(md5('42:' || read_id), 1, 8) AS BIGINT) AS h
+  FROM assigned WHERE gene_id IS NOT NULL),
+kept AS (SELECT ar.*, fr.f FROM ar JOIN fr ON ar.h < fr.f * 4294967296),
+rk AS (SELECT run_id, sample, f, count(*) AS reads FROM kept GROUP BY run_id, sample, f),
+mk AS (
+  SELECT k.run_id, k.sample, k.f,
+         count(DISTINCT k.barcode || chr(1) || k.umi || chr(1) || k.gene_id) AS molecules
+  FROM kept k JOIN calls c ON c.run_id = k.run_id AND c.sample = k.sample AND c.barcode = k.barcode
+  WHERE c.is_cell GROUP BY k.run_id, k.sample, k.f),
+nc AS (SELECT run_id, sample, count(*) AS n FROM calls WHERE is_cell GROUP BY run_id, sample),
+s AS (SELECT DISTINCT run_id, sample FROM ar)
+SELECT s.run_id, s.sample, CAST(fr.f AS DOUBLE) AS fraction, coalesce(rk.reads, 0) AS reads,
+       coalesce(mk.molecules, 0) AS molecules,
+       CASE WHEN nc.n > 0 THEN coalesce(mk.molecules, 0) / nc.n END AS mean_umis_per_cell,
+       CASE WHEN coalesce(rk.reads, 0) > 0 THEN 1 - coalesce(mk.molecules, 0) / rk.reads END AS saturation
+FROM s CROSS JOIN fr
+LEFT JOIN rk ON rk.run_id = s.run_id AND rk.sample = s.sample AND rk.f = fr.f
+LEFT JOIN mk ON mk.run_id = s.run_id AND mk.sample = s.sample AND mk.f = fr.f
+LEFT JOIN nc ON nc.run_id = s.run_id AND nc.sample = s.sample
+"""

@@ -117,3 +117,77 @@ def deliverable_sizes(catalog: DataFrame) -> DataFrame:
     return (catalog.groupBy("request_id", first_component("destination").alias("folder"))
                    .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
                         F.count_if(F.col("size_bytes").isNull()).alias("unknown_sizes")))
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+STUDY_KEYS_SQL = """
+SELECT request_id, pos, project,
+       array_to_string(string_split(project, '_')[3:6], '_') AS study_key,
+       array_to_string(string_split(project, '_')[3:7], '_') AS default_name
+FROM delivery_requests
+"""
+
+CHECK_STUDIES_SQL = "WITH k AS (" + STUDY_KEYS_SQL + """),
+f AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY pos) AS rn FROM k)
+SELECT f.request_id, f.study_key AS first_key, a.n_keys = 1 AS consistent,
+       CASE WHEN a.n_keys = 1 THEN f.default_name END AS default_name, a.projects
+FROM f JOIN (SELECT request_id, count(DISTINCT study_key) AS n_keys, count(*) AS projects
+             FROM k GROUP BY request_id) a ON a.request_id = f.request_id
+WHERE f.rn = 1
+"""
+
+SELECTED_CTE = """
+listing AS (
+  SELECT project, rel_path, size_bytes FROM (
+    SELECT *, row_number() OVER (PARTITION BY project, rel_path
+                                 ORDER BY modified_at DESC, size_bytes DESC NULLS LAST) AS rn
+    FROM project_files) WHERE rn = 1),
+parts AS (
+  SELECT *, split_part(rel_path, '/', 1) AS top,
+         CASE WHEN position('/' IN rel_path) > 0
+              THEN substr(rel_path, position('/' IN rel_path) + 1) ELSE '' END AS rest
+  FROM listing),
+selected AS (
+  SELECT r.request_id, r.pos, r.project, p.rel_path,
+         CASE WHEN p.top = 'counts' THEN p.rest ELSE 'fastq_files/' || p.rest END AS destination,
+         p.size_bytes
+  FROM delivery_requests r JOIN parts p ON p.project = r.project
+  WHERE p.rest <> '' AND NOT starts_with(split_part(p.rest, '/', 1), '.')
+    AND (p.top = 'counts' OR (p.top = 'fastqs' AND coalesce(r.include_reads, false))))
+"""
+
+SELECT_OUTPUTS_SQL = "WITH " + SELECTED_CTE + "SELECT * FROM selected"
+
+MERGE_OUTPUTS_SQL = "WITH " + SELECTED_CTE + """
+SELECT request_id, destination, pos, project, rel_path, size_bytes, candidates,
+       candidates - 1 AS overwritten FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC) AS rn,
+         count(*) OVER (PARTITION BY request_id, destination) AS candidates
+  FROM selected) WHERE rn = 1
+"""
+
+MAKE_DELIVERABLE_CTE = SELECTED_CTE + """,
+keys AS (SELECT *, array_to_string(string_split(project, '_')[3:6], '_') AS k,
+                row_number() OVER (PARTITION BY request_id ORDER BY pos) AS rn
+         FROM delivery_requests),
+good AS (SELECT request_id FROM keys GROUP BY request_id HAVING count(DISTINCT k) = 1),
+names AS (
+  SELECT request_id,
+         coalesce(trim(out_name), array_to_string(string_split(project, '_')[3:7], '_')) AS name
+  FROM keys WHERE rn = 1),
+catalog AS (
+  SELECT w.request_id, n.name, w.destination, w.project, w.rel_path, w.size_bytes, w.candidates
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC) AS rn,
+               count(DISTINCT project) OVER (PARTITION BY request_id, destination) AS candidates
+        FROM selected WHERE request_id IN (SELECT request_id FROM good)) w
+  JOIN names n ON n.request_id = w.request_id
+  WHERE w.rn = 1)
+"""
+
+MAKE_DELIVERABLE_SQL = "WITH " + MAKE_DELIVERABLE_CTE + "SELECT * FROM catalog"
+
+DELIVERABLE_SIZES_SQL = "WITH " + MAKE_DELIVERABLE_CTE + """
+SELECT request_id, split_part(destination, '/', 1) AS folder, count(*) AS files,
+       sum(size_bytes) AS bytes, count(*) FILTER (WHERE size_bytes IS NULL) AS unknown_sizes
+FROM catalog GROUP BY request_id, split_part(destination, '/', 1)
+"""

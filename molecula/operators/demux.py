@@ -155,3 +155,87 @@ def ignored_lane_reads(reads: DataFrame, sheet: DataFrame) -> DataFrame:
     return (a.join(firsts, ["run_id", "sample"], "left")
              .select("run_id", "sample", "first_lane", "all_reads", "counted_reads",
                      (1 - F.col("counted_reads") / F.col("all_reads")).alias("ignored_share")))
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+# DEMUX_CTES is the shared prefix: usable sheet rows, index keys, each
+# sample's first lane, distinct demultiplexed reads, the assigned ones and
+# the count matrix.
+DEMUX_CTES = """
+usable AS (
+  SELECT run_id, row_no, trim(lane) AS lane, sample, sample_index
+  FROM sheet_rows WHERE lane IS NOT NULL AND sample IS NOT NULL),
+listed AS (SELECT DISTINCT run_id, lane FROM usable),
+idx AS (
+  SELECT run_id, lane, sample_index, count(DISTINCT sample) AS n_samples, min(sample) AS sample
+  FROM usable GROUP BY run_id, lane, sample_index),
+first_lane AS (
+  SELECT run_id, sample, lane AS first_lane FROM (
+    SELECT run_id, sample, lane,
+           row_number() OVER (PARTITION BY run_id, sample ORDER BY row_no) AS rn
+    FROM usable) WHERE rn = 1),
+demux AS (
+  SELECT DISTINCT r.run_id, r.read_id, r.lane, r.sample_index, r.barcode, r.umi, r.gene_id,
+         CASE WHEN i.n_samples = 1 THEN i.sample END AS sample,
+         CASE WHEN i.n_samples IS NULL THEN 'undetermined'
+              WHEN i.n_samples = 1 THEN 'assigned' ELSE 'conflict' END AS status
+  FROM seq_reads r
+  JOIN listed l ON l.run_id = r.run_id AND l.lane = trim(r.lane)
+  LEFT JOIN idx i ON i.run_id = r.run_id AND i.lane = trim(r.lane)
+                 AND i.sample_index = r.sample_index),
+assigned AS (SELECT * FROM demux WHERE status = 'assigned'),
+counts AS (
+  SELECT run_id, sample, barcode, gene_id, count(DISTINCT umi) AS umi_count
+  FROM assigned WHERE gene_id IS NOT NULL GROUP BY run_id, sample, barcode, gene_id)
+"""
+
+DEMULTIPLEX_SQL = "WITH " + DEMUX_CTES + """
+SELECT run_id, read_id, lane, sample_index, barcode, umi, gene_id, sample, status FROM demux
+"""
+
+DEMUX_SUMMARY_SQL = "WITH " + DEMUX_CTES + """,
+all_reads AS (
+  SELECT DISTINCT r.run_id, r.read_id, r.lane, r.gene_id IS NOT NULL AS mapped,
+         CASE WHEN l.lane IS NULL THEN 'unlisted_lane'
+              WHEN i.n_samples IS NULL THEN 'undetermined'
+              WHEN i.n_samples = 1 THEN 'assigned' ELSE 'conflict' END AS status,
+         CASE WHEN i.n_samples = 1 THEN i.sample END AS sample
+  FROM seq_reads r
+  LEFT JOIN listed l ON l.run_id = r.run_id AND l.lane = trim(r.lane)
+  LEFT JOIN idx i ON i.run_id = r.run_id AND i.lane = trim(r.lane)
+                 AND i.sample_index = r.sample_index)
+SELECT run_id, lane, status, sample, count(*) AS reads,
+       count(*) FILTER (WHERE mapped) AS mapped,
+       count(*) / sum(count(*)) OVER (PARTITION BY run_id, lane) AS share
+FROM all_reads GROUP BY run_id, lane, status, sample
+"""
+
+UNDETERMINED_INDEXES_SQL = "WITH " + DEMUX_CTES + """
+SELECT run_id, lane, rank, sample_index, reads FROM (
+  SELECT run_id, lane, sample_index, count(DISTINCT read_id) AS reads,
+         row_number() OVER (PARTITION BY run_id, lane
+                            ORDER BY count(DISTINCT read_id) DESC, sample_index) AS rank
+  FROM demux WHERE status = 'undetermined' GROUP BY run_id, lane, sample_index)
+WHERE rank <= 10
+"""
+
+LANE_BALANCE_SQL = "WITH " + DEMUX_CTES + """,
+a AS (SELECT run_id, sample, trim(lane) AS lane, count(DISTINCT read_id) AS reads
+      FROM assigned GROUP BY run_id, sample, trim(lane)),
+sr AS (SELECT run_id, sample, trim(lane) AS lane, count(*) AS n FROM sheet_rows
+       WHERE sample IS NOT NULL AND lane IS NOT NULL GROUP BY run_id, sample, trim(lane))
+SELECT a.run_id, a.sample, a.lane, a.reads,
+       a.reads / sum(a.reads) OVER (PARTITION BY a.run_id, a.sample) AS share,
+       coalesce(sr.n, 0) AS sheet_rows
+FROM a LEFT JOIN sr ON sr.run_id = a.run_id AND sr.sample = a.sample AND sr.lane = a.lane
+"""
+
+IGNORED_LANE_READS_SQL = "WITH " + DEMUX_CTES + """,
+x AS (
+  SELECT a.run_id, a.sample, f.first_lane, count(DISTINCT a.read_id) AS all_reads,
+         count(DISTINCT a.read_id) FILTER (WHERE trim(a.lane) = f.first_lane) AS counted_reads
+  FROM assigned a JOIN first_lane f ON f.run_id = a.run_id AND f.sample = a.sample
+  GROUP BY a.run_id, a.sample, f.first_lane)
+SELECT run_id, sample, first_lane, all_reads, counted_reads,
+       1 - counted_reads / all_reads AS ignored_share FROM x
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from molecula.functions.sampling import DEFAULT_SEED, keep_read
 from molecula.functions.text import trimmed
-from molecula.operators.demux import assigned_reads
+from molecula.operators.demux import DEMUX_CTES, assigned_reads
 from molecula.operators.sheets import libraries, runs_needing_aggregation
 
 MATRIX_KEYS = ["run_id", "sample", "barcode", "gene_id"]
@@ -135,3 +135,62 @@ def aggregated_matrix(reads: DataFrame, sheet: DataFrame, runs: DataFrame,
                   .select("run_id",
                           F.concat_ws("-", "barcode", F.col("library_no").cast("string")).alias("cell_id"),
                           "sample", "gene_id", "umi_count"))
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+MATRIX_CTES = DEMUX_CTES + """,
+first_lane_reads AS (
+  SELECT a.* FROM assigned a
+  JOIN first_lane f ON f.run_id = a.run_id AND f.sample = a.sample AND f.first_lane = trim(a.lane)),
+sample_counts AS (
+  SELECT run_id, sample, barcode, gene_id, count(DISTINCT umi) AS umi_count
+  FROM first_lane_reads WHERE gene_id IS NOT NULL GROUP BY run_id, sample, barcode, gene_id),
+needing AS (SELECT run_id FROM sheet_rows GROUP BY run_id HAVING count(sample) <> 1),
+libs AS (
+  SELECT run_id, sample, row_number() OVER (PARTITION BY run_id ORDER BY min(row_no)) AS library_no
+  FROM sheet_rows WHERE sample IS NOT NULL AND run_id IN (SELECT run_id FROM needing)
+  GROUP BY run_id, sample),
+per_barcode AS (
+  SELECT run_id, sample, barcode, count(DISTINCT read_id) AS reads,
+         count(DISTINCT read_id) FILTER (WHERE gene_id IS NOT NULL) AS mapped
+  FROM first_lane_reads GROUP BY run_id, sample, barcode),
+per_lib AS (
+  SELECT run_id, sample, sum(reads) AS reads, sum(mapped) AS mapped,
+         count(*) FILTER (WHERE mapped > 0) AS cells
+  FROM per_barcode GROUP BY run_id, sample HAVING count(*) FILTER (WHERE mapped > 0) > 0),
+depths AS (
+  SELECT p.run_id, p.sample, coalesce(trim(r.aggr_norm), 'mapped') AS mode,
+         CAST(CASE WHEN coalesce(trim(r.aggr_norm), 'mapped') = 'raw' THEN p.reads ELSE p.mapped END AS DOUBLE)
+           / p.cells AS depth
+  FROM per_lib p JOIN seq_runs r ON r.run_id = p.run_id),
+rates AS (
+  SELECT run_id, sample,
+         CASE WHEN mode = 'None' THEN 1.0 ELSE min(depth) OVER (PARTITION BY run_id) / depth END AS rate
+  FROM depths),
+thinned AS (
+  SELECT DISTINCT l.run_id, l.read_id, l.sample, l.barcode, l.umi, l.gene_id, r.rate
+  FROM first_lane_reads l JOIN rates r ON r.run_id = l.run_id AND r.sample = l.sample
+  WHERE CAST('0x' || substr(md5('42:' || l.read_id), 1, 8) AS BIGINT) < r.rate * 4294967296),
+combined AS (
+  SELECT t.run_id, t.barcode || '-' || CAST(l.library_no AS VARCHAR) AS cell_id, t.sample, t.gene_id,
+         count(DISTINCT t.umi) AS umi_count
+  FROM thinned t JOIN libs l ON l.run_id = t.run_id AND l.sample = t.sample
+  WHERE t.gene_id IS NOT NULL
+  GROUP BY t.run_id, t.barcode, l.library_no, t.sample, t.gene_id)
+"""
+
+COUNT_MATRIX_SQL = "WITH " + DEMUX_CTES + "SELECT * FROM counts"
+
+SAMPLE_MATRICES_SQL = "WITH " + MATRIX_CTES + "SELECT * FROM sample_counts"
+
+COMBINE_LIBRARIES_SQL = "WITH " + MATRIX_CTES + """
+SELECT c.run_id, c.barcode || '-' || CAST(l.library_no AS VARCHAR) AS cell_id, c.sample,
+       l.library_no, c.gene_id, c.umi_count
+FROM sample_counts c JOIN libs l ON l.run_id = c.run_id AND l.sample = c.sample
+"""
+
+NORMALIZE_DEPTH_SQL = "WITH " + MATRIX_CTES + "SELECT * FROM thinned"
+
+AGGREGATED_MATRIX_SQL = "WITH " + MATRIX_CTES + """
+SELECT run_id, cell_id, gene_id, umi_count FROM combined
+"""

@@ -212,3 +212,107 @@ def quarantine_runs(sheet: DataFrame, problems: DataFrame,
                     .groupBy("run_id").agg(F.array_sort(F.collect_set("problem")).alias("problems")))
     clean = sheet.join(held.select("run_id"), "run_id", "left_anti")
     return clean, held
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+DISTINCT_LANES_SQL = """
+SELECT run_id, lane, row_number() OVER (PARTITION BY run_id ORDER BY lane) AS rank
+FROM (SELECT DISTINCT run_id, lane FROM sheet_rows WHERE lane IS NOT NULL)
+"""
+
+DISTINCT_LANES_NUMERIC_SQL = """
+SELECT run_id, lane_no, row_number() OVER (PARTITION BY run_id ORDER BY lane_no) AS rank
+FROM (SELECT DISTINCT run_id, CAST(trim(lane) AS BIGINT) AS lane_no FROM sheet_rows
+      WHERE regexp_full_match(trim(lane), '[0-9]+'))
+"""
+
+SUMMARIZE_RUNS_SQL = """
+SELECT r.run_id, count(DISTINCT s.lane) AS lanes, count(s.sample) AS sample_rows,
+       min(CASE WHEN regexp_full_match(trim(s.lane), '[0-9]+') THEN CAST(trim(s.lane) AS BIGINT) END) AS min_lane,
+       max(CASE WHEN regexp_full_match(trim(s.lane), '[0-9]+') THEN CAST(trim(s.lane) AS BIGINT) END) AS max_lane,
+       count(s.sample) <> 1 AS needs_aggregation
+FROM seq_runs r LEFT JOIN sheet_rows s ON s.run_id = r.run_id
+GROUP BY r.run_id
+"""
+
+_LANE_ITEMS = """
+lane_items AS (
+  SELECT run_id, lane AS item, row_number() OVER (PARTITION BY run_id ORDER BY lane) - 1 AS i
+  FROM (SELECT DISTINCT run_id, lane FROM sheet_rows WHERE lane IS NOT NULL))
+"""
+_SAMPLE_ITEMS = """
+sample_items AS (
+  SELECT run_id, sample AS item, row_number() OVER (PARTITION BY run_id ORDER BY row_no) - 1 AS i
+  FROM sheet_rows WHERE sample IS NOT NULL)
+"""
+
+
+def _batches_sql(items: str, text: bool, kind: str | None = None) -> str:
+    cols = ["run_id"]
+    if kind:
+        cols.append(f"'{kind}' AS kind")
+    cols += ["i // 4 + 1 AS batch_no", "list(item ORDER BY i) AS members"]
+    if text:
+        cols.append("array_to_string(list(item ORDER BY i), ' ') AS member_text")
+    cols.append("count(*) AS size")
+    return f"SELECT {', '.join(cols)} FROM {items} GROUP BY run_id, i // 4 + 1"
+
+
+BATCH_LANES_SQL = "WITH " + _LANE_ITEMS + _batches_sql("lane_items", True)
+BATCH_SAMPLES_SQL = "WITH " + _SAMPLE_ITEMS + _batches_sql("sample_items", True)
+PLAN_RUN_BATCHES_SQL = ("WITH " + _LANE_ITEMS + "," + _SAMPLE_ITEMS
+                        + _batches_sql("lane_items", False, "lane") + " UNION ALL "
+                        + _batches_sql("sample_items", False, "sample"))
+
+_FLOWCELLS = """
+flowcells AS (
+  SELECT run_id, substr(string_split(string_split(
+           regexp_replace(regexp_replace(run_path, '/+$', ''), '(/\\.)+$', ''),
+           '/')[-1], '_')[-1], 2) AS flowcell
+  FROM seq_runs)
+"""
+
+RESOLVE_INPUTS_SQL = "WITH " + _FLOWCELLS + """,
+firsts AS (
+  SELECT run_id, sample, trim(lane) AS lane,
+         row_number() OVER (PARTITION BY run_id, sample ORDER BY row_no) AS rn
+  FROM sheet_rows WHERE sample IS NOT NULL AND lane IS NOT NULL)
+SELECT f.run_id, f.sample, f.lane,
+       '../fastqs/' || c.flowcell || '_' || f.lane || '/outs/fastq_path/' AS fastq_path
+FROM firsts f JOIN flowcells c ON c.run_id = f.run_id WHERE f.rn = 1
+"""
+
+RESOLVE_INPUTS_ALL_LANES_SQL = "WITH " + _FLOWCELLS + """
+SELECT s.run_id, s.sample, trim(s.lane) AS lane, min(s.row_no) AS first_row,
+       '../fastqs/' || c.flowcell || '_' || trim(s.lane) || '/outs/fastq_path/' AS fastq_path
+FROM sheet_rows s JOIN flowcells c ON c.run_id = s.run_id
+WHERE s.sample IS NOT NULL AND s.lane IS NOT NULL
+GROUP BY s.run_id, s.sample, trim(s.lane), c.flowcell
+"""
+
+VALIDATE_SHEETS_SQL = """
+WITH s AS (SELECT *, trim(lane) AS lt FROM sheet_rows)
+SELECT run_id, row_no, 'null_lane' AS problem FROM s WHERE lane IS NULL
+UNION ALL SELECT run_id, row_no, 'null_sample' FROM s WHERE sample IS NULL
+UNION ALL SELECT run_id, row_no, 'lane_not_number' FROM s
+  WHERE lane IS NOT NULL AND NOT regexp_full_match(lt, '[0-9]{1,3}')
+UNION ALL SELECT run_id, row_no, 'lane_space' FROM s WHERE lane <> lt
+UNION ALL SELECT run_id, row_no, 'sample_space' FROM s WHERE sample <> trim(sample)
+UNION ALL SELECT run_id, row_no, 'repeated_row' FROM s WHERE EXISTS (
+  SELECT 1 FROM s t WHERE t.run_id = s.run_id AND t.row_no < s.row_no
+    AND t.lane IS NOT DISTINCT FROM s.lane AND t.sample IS NOT DISTINCT FROM s.sample
+    AND t.sample_index IS NOT DISTINCT FROM s.sample_index)
+UNION ALL SELECT run_id, row_no, 'index_conflict' FROM s WHERE EXISTS (
+  SELECT 1 FROM s t WHERE t.run_id = s.run_id AND t.lt = s.lt
+    AND t.sample_index = s.sample_index AND t.sample <> s.sample)
+UNION ALL SELECT run_id, row_no, 'unknown_run' FROM s
+  WHERE run_id NOT IN (SELECT run_id FROM seq_runs)
+"""
+
+WRITE_LIBRARY_MANIFEST_SQL = """
+SELECT run_id, row_no, sample AS library_id,
+       '../counts/' || sample || '/outs/molecule_info.h5' AS molecule_h5
+FROM sheet_rows
+WHERE sample IS NOT NULL AND run_id IN (
+  SELECT run_id FROM sheet_rows GROUP BY run_id HAVING count(sample) <> 1)
+"""

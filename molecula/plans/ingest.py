@@ -48,3 +48,12 @@ def run_ingest_job(spark: SparkSession, reads: DataFrame, out: str) -> DataFrame
     write_table(bad, posixpath.join(out, "quarantine"))
     loaded = spark.read.parquet(posixpath.join(out, "reads"))
     return loaded.withColumn("run_id", F.col("run_id").cast("bigint")).select(*READ_TABLE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+INGEST_READS_SQL = """
+SELECT DISTINCT run_id, read_id, lane, sample_index, barcode, umi, gene_id, called_at
+FROM seq_reads
+WHERE run_id IS NOT NULL AND read_id IS NOT NULL AND lane IS NOT NULL AND sample_index IS NOT NULL
+  AND barcode IS NOT NULL AND umi IS NOT NULL AND called_at IS NOT NULL
+"""

@@ -16,20 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molecula.functions.timeparts import utc_hour
-from molecula.operators.demux import ASSIGNED, assign_reads
+from molecula.operators.demux import ASSIGNED, DEMUX_CTES, assign_reads
 from molecula.streaming.upsert import batch_writer, read_upserts
 
+# Version of the stateful plans below. A checkpoint only resumes the plan that
+# wrote it, so a change to either plan gets a new version and a new folder.
+PLAN_VERSION = "v1"
+
 HOURLY_KEYS = ["run_id", "hour", "lane", "status", "sample"]
 MATRIX_KEYS = ["run_id", "sample", "barcode", "gene_id"]
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Reads arriving as Parquet files at `path` (a folder, or one file),
-    oldest file first."""
+def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
+                files_per_batch: int = 1) -> DataFrame:
+    """Reads arriving as Parquet files in `folder` (only names matching
+    `name_glob`, when given), oldest file first."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.rstrip("/").endswith(".parquet"):
-        reader = reader.option("basePath", posixpath.dirname(path.rstrip("/")))
-    return reader.parquet(path)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    return reader.parquet(folder)
 
 
 def hourly_demux_counts(reads: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -60,13 +65,31 @@ def run_until_caught_up(counts: DataFrame, table: str) -> None:
     query.awaitTermination()
 
 
-def streaming_demux_counts_job(spark: SparkSession, reads_path: str, reads_schema,
-                               sheet: DataFrame, table: str) -> DataFrame:
-    run_until_caught_up(hourly_demux_counts(read_stream(spark, reads_path, reads_schema), sheet), table)
+def streaming_demux_counts_job(spark: SparkSession, reads_folder: str, reads_schema,
+                               sheet: DataFrame, table: str, name_glob: str | None = None) -> DataFrame:
+    """Bring the hourly demultiplexing counts in `table` up to date with every
+    read file that has arrived, and return the current counts."""
+    stream = read_stream(spark, reads_folder, reads_schema, name_glob)
+    run_until_caught_up(hourly_demux_counts(stream, sheet), table)
     return read_upserts(spark, table, HOURLY_KEYS, ["reads"])
 
 
-def incremental_count_matrix_job(spark: SparkSession, reads_path: str, reads_schema,
-                                 sheet: DataFrame, table: str) -> DataFrame:
-    run_until_caught_up(streaming_count_matrix(read_stream(spark, reads_path, reads_schema), sheet), table)
+def incremental_count_matrix_job(spark: SparkSession, reads_folder: str, reads_schema,
+                                 sheet: DataFrame, table: str, name_glob: str | None = None) -> DataFrame:
+    """Bring the UMI matrix in `table` up to date with every read file that
+    has arrived, and return the current matrix."""
+    stream = read_stream(spark, reads_folder, reads_schema, name_glob)
+    run_until_caught_up(streaming_count_matrix(stream, sheet), table)
     return read_upserts(spark, table, MATRIX_KEYS, ["umi_count"])
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables):
+# what the streams hold once every file has been processed.
+HOURLY_DEMUX_COUNTS_SQL = "WITH " + DEMUX_CTES + """,
+hours AS (SELECT DISTINCT run_id, read_id, date_trunc('hour', called_at) AS hour FROM seq_reads)
+SELECT d.run_id, h.hour, d.lane, d.status, d.sample, count(DISTINCT d.read_id) AS reads
+FROM demux d JOIN hours h ON h.run_id = d.run_id AND h.read_id = d.read_id
+GROUP BY d.run_id, h.hour, d.lane, d.status, d.sample
+"""
+
+STREAMING_COUNT_MATRIX_SQL = "WITH " + DEMUX_CTES + "SELECT * FROM counts"
