@@ -66,11 +66,10 @@ def assign_reads(reads: DataFrame, sheet: DataFrame, keep_unlisted: bool = False
                .when(hit.isNull(), F.lit(UNDETERMINED))
                .when(hit["conflict"], F.lit(CONFLICT))
                .otherwise(F.lit(ASSIGNED)))
-    return (j.withColumn("_hit", hit)
-             .withColumn("status", status)
-             .withColumn("sample", F.when(F.col("status") == ASSIGNED, F.col("_hit.sample")))
-             .withColumn("on_first_lane", F.coalesce(F.col("_hit.on_first_lane"), F.lit(False)))
-             .drop("_hit", "_index_map", "_lane_t"))
+    keep = [c for c in j.columns if c not in ("_index_map", "_lane_t")]
+    return j.select(*keep, status.alias("status"),
+                    F.when(status == ASSIGNED, hit["sample"]).alias("sample"),
+                    F.coalesce(hit["on_first_lane"], F.lit(False)).alias("on_first_lane"))
 
 
 def assigned_reads(reads: DataFrame, sheet: DataFrame, first_lane_only: bool = False,
