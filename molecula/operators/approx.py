@@ -1,8 +1,10 @@
 """Approximate per-cell and per-sample statistics for very large read sets.
 
-These trade a bounded error for a single shuffle with fixed-size partial
-aggregates: HyperLogLog++ sketches for distinct counts and
-Greenwald–Khanna summaries for quantiles, both merged map-side.
+These trade a bounded error for a single shuffle with bounded partial
+aggregates merged map-side: DataSketches HLL sketches for distinct counts
+and Greenwald–Khanna summaries for quantiles. An HLL sketch keeps a small
+set as a list of 26-bit coupons, so small counts (most barcodes) are
+practically exact, and switches to 2^lg_k registers as the set grows.
 """
 
 from __future__ import annotations
@@ -13,28 +15,31 @@ from pyspark.sql import functions as F
 from molecula.operators.cells import BARCODE_KEYS, SAMPLE_KEYS, barcode_umis
 from molecula.operators.demux import assigned_reads
 
-# Relative standard deviation of the HyperLogLog++ sketches. At 0.02 a
-# sketch has 4096 registers (about 3 KB per group); counts below a few
-# thousand are estimated almost exactly by the sketch's linear-counting range.
-CELL_RSD = 0.02
-SAMPLE_RSD = 0.01
+# log2 of the register count of the HLL sketches: 12 gives about 1.6%
+# relative standard error and at most 4 KB per group.
+CELL_LG_K = 12
+SAMPLE_LG_K = 14
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 QUANTILE_ACCURACY = 10000
 
 
-def approx_umis_per_cell(reads: DataFrame, sheet: DataFrame, rsd: float = CELL_RSD) -> DataFrame:
+def _estimate(col, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_umis_per_cell(reads: DataFrame, sheet: DataFrame, lg_k: int = CELL_LG_K) -> DataFrame:
     """Estimated distinct (UMI, gene) pairs per barcode of each sample."""
     a = assigned_reads(reads, sheet, mapped_only=True)
     pair = F.concat_ws("\u0001", "umi", "gene_id")
-    return a.groupBy(*BARCODE_KEYS).agg(F.approx_count_distinct(pair, rsd).alias("umis"))
+    return a.groupBy(*BARCODE_KEYS).agg(_estimate(pair, lg_k).alias("umis"))
 
 
-def approx_cells_per_sample(reads: DataFrame, sheet: DataFrame, rsd: float = SAMPLE_RSD) -> DataFrame:
+def approx_cells_per_sample(reads: DataFrame, sheet: DataFrame, lg_k: int = SAMPLE_LG_K) -> DataFrame:
     """Estimated distinct barcodes and distinct genes per sample."""
     a = assigned_reads(reads, sheet)
     return a.groupBy(*SAMPLE_KEYS).agg(
-        F.approx_count_distinct("barcode", rsd).alias("barcodes"),
-        F.approx_count_distinct("gene_id", rsd).alias("genes"))
+        _estimate("barcode", lg_k).alias("barcodes"),
+        F.coalesce(_estimate("gene_id", lg_k), F.lit(0)).alias("genes"))
 
 
 def approx_umi_quantiles(reads: DataFrame, sheet: DataFrame, quantiles=QUANTILES,
