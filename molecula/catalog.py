@@ -334,3 +334,17 @@ def incremental_count_matrix(spark, root) -> DataFrame:
     return incremental_count_matrix_job(spark, t.root, schema, t.sheet_rows,
                                         work_dir(spark, "incremental_count_matrix", PLAN_VERSION, input_key(root)),
                                         name_glob="seq_reads.parquet")
+
+
+# Sequencing error correction
+
+def barcode_correction(spark, root) -> DataFrame:
+    from molecula.operators.correction import barcode_correction as correct
+    t = _t(spark, root)
+    return correct(t.seq_reads, t.sheet_rows)
+
+
+def umi_correction(spark, root) -> DataFrame:
+    from molecula.operators.correction import umi_correction as correct
+    t = _t(spark, root)
+    return correct(t.seq_reads, t.sheet_rows)
