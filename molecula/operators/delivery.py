@@ -68,14 +68,25 @@ def select_outputs(requests: DataFrame, files: DataFrame) -> DataFrame:
                .select("request_id", "pos", "project", "rel_path", "destination", "size_bytes"))
 
 
+def merge_by_precedence(df: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
+    """Union semantics where the row with the highest `order` wins per key.
+
+    Returns keys, `values` of the winner, and `candidates`, the number of
+    rows that offered the key (so overwrites stay visible). Groups hold one
+    row per competing source, so they are small.
+    """
+    g = (df.groupBy(*keys)
+           .agg(F.max_by(F.struct(*values), order).alias("_w"),
+                F.count(F.lit(1)).alias("candidates")))
+    return g.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values], "candidates")
+
+
 def merge_outputs(selected: DataFrame) -> DataFrame:
     """Per (request, destination) the candidate with the highest pos wins;
     `candidates` counts offering rows and `overwritten` the losers."""
-    g = (selected.groupBy("request_id", "destination")
-                 .agg(F.max_by(F.struct("pos", "project", "rel_path", "size_bytes"), "pos").alias("_w"),
-                      F.count(F.lit(1)).alias("candidates")))
-    return g.select("request_id", "destination", "_w.pos", "_w.project", "_w.rel_path",
-                    "_w.size_bytes", "candidates", (F.col("candidates") - 1).alias("overwritten"))
+    merged = merge_by_precedence(selected, ["request_id", "destination"], "pos",
+                                 ["pos", "project", "rel_path", "size_bytes"])
+    return merged.withColumn("overwritten", F.col("candidates") - 1)
 
 
 def deliverable_names(requests: DataFrame) -> DataFrame:
