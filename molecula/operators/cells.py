@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from molecula.operators.demux import DEMUX_CTES, assigned_reads
 from molecula.operators.matrix import count_umis
 from molecula.operators.ranking import exact_median, positions_within
+from molecula.operators.reuse import materialize
 from molecula.operators.runs import RUN_KEYS_CTE, run_study_keys
 
 BARCODE_KEYS = ["run_id", "sample", "barcode"]
@@ -82,7 +83,7 @@ def rank_barcodes(per_barcode: DataFrame) -> DataFrame:
     """
     b = per_barcode.where(F.col("umis") > 0).select(*BARCODE_KEYS, "umis")
     ranked = positions_within(b, SAMPLE_KEYS, [F.desc("umis"), F.asc("barcode")], "rank")
-    hist = (b.groupBy(*SAMPLE_KEYS, "umis")
+    hist = (ranked.groupBy(*SAMPLE_KEYS, "umis")
              .agg(F.count(F.lit(1)).alias("_c"), F.sum("umis").alias("_s")))
     above = Window.partitionBy(*SAMPLE_KEYS).orderBy(F.desc("umis")).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -111,7 +112,7 @@ def call_cells(per_barcode: DataFrame, expected_cells: int = EXPECTED_CELLS) ->
     are ever ranked, and the rank filter is applied map-side before the
     shuffle, so this is cheap whatever the sample size.
     """
-    b = per_barcode.where(F.col("umis") > 0).select(*BARCODE_KEYS, "umis")
+    b = materialize(per_barcode.where(F.col("umis") > 0).select(*BARCODE_KEYS, "umis"))
     top = -(-expected_cells // 100)
     w = Window.partitionBy(*SAMPLE_KEYS).orderBy(F.desc("umis"), F.asc("barcode"))
     leaders = (b.withColumn("_rank", F.row_number().over(w))
@@ -140,7 +141,7 @@ def filter_to_cells(counts: DataFrame, calls: DataFrame) -> DataFrame:
 def filtered_matrix(reads: DataFrame, sheet: DataFrame,
                     expected_cells: int = EXPECTED_CELLS) -> DataFrame:
     """The count matrix restricted to called cells."""
-    counts = count_matrix_of(reads, sheet)
+    counts = materialize(count_matrix_of(reads, sheet))
     calls = call_cells(barcode_molecules(counts), expected_cells)
     return filter_to_cells(counts, calls)
 
@@ -250,8 +251,8 @@ def sample_metrics(reads: DataFrame, sheet: DataFrame, expected_cells: int = EXP
                  .groupBy(*SAMPLE_KEYS)
                  .agg(F.count(F.lit(1)).alias("reads"), F.count_if("_m").alias("_mapped"),
                       F.count_if("_v").alias("_valid")))
-    counts = count_umis(a.where(F.col("gene_id").isNotNull()))
-    per_barcode = barcode_molecules(counts)
+    counts = materialize(count_umis(a.where(F.col("gene_id").isNotNull())))
+    per_barcode = materialize(barcode_molecules(counts))
     calls = call_cells(per_barcode, expected_cells)
     cells = per_barcode.join(calls.where("is_cell").select(*BARCODE_KEYS), BARCODE_KEYS, "left_semi")
     n_cells = cells.groupBy(*SAMPLE_KEYS).agg(F.count(F.lit(1)).alias("_cells"))
@@ -286,38 +287,36 @@ def saturation_curve(reads: DataFrame, sheet: DataFrame, seed: int = 42,
     """Molecules and saturation each sample would show at lower depths.
 
     A read kept at fraction f is kept at every larger fraction, so each read
-    gets the index of the first fraction that keeps it and each molecule the
-    smallest index over its reads. Counts per fraction are then running sums
-    over at most len(fractions) indexes: the reads are read once, not once
-    per fraction.
+    gets the index k of the first fraction that keeps it. The reads are
+    scanned once, into a molecule table of (molecule, k, reads) that holds
+    at most one row per molecule and fraction; the per-fraction counts are
+    running sums over k, and cells come from the same table.
     """
     from molecula.functions.sampling import HASH_SPACE, read_hash
-    a = assigned_reads(reads, sheet, mapped_only=True).select(
-        "run_id", "read_id", "sample", "barcode", "umi", "gene_id")
     h = read_hash("read_id", seed)
     first = F.lit(None).cast("int")
     for i, f in reversed(list(enumerate(fractions, start=1))):
         first = F.when(h < F.lit(f) * F.lit(HASH_SPACE), F.lit(i)).otherwise(first)
-    a = a.withColumn("_k", first)
-    counts = count_umis(a)
-    calls = call_cells(barcode_molecules(counts), expected_cells)
+    molecule = ["run_id", "sample", "barcode", "umi", "gene_id"]
+    a = assigned_reads(reads, sheet, mapped_only=True).select(*molecule, "read_id", first.alias("_k"))
+    per_k = materialize(a.distinct().groupBy(*molecule, "_k").agg(F.count(F.lit(1)).alias("_r")))
+    calls = call_cells(barcode_molecules(count_umis(per_k)), expected_cells)
     cells = calls.where("is_cell").select(*BARCODE_KEYS)
     n_cells = cells.groupBy(*SAMPLE_KEYS).agg(F.count(F.lit(1)).alias("_cells"))
-    read_k = (a.select(*SAMPLE_KEYS, "read_id", "_k").dropDuplicates(["run_id", "read_id"])
-               .groupBy(*SAMPLE_KEYS, "_k").agg(F.count(F.lit(1)).alias("_r")))
-    mol_k = (a.join(cells, BARCODE_KEYS, "left_semi")
-              .groupBy(*SAMPLE_KEYS, "barcode", "umi", "gene_id").agg(F.min("_k").alias("_k"))
-              .groupBy(*SAMPLE_KEYS, "_k").agg(F.count(F.lit(1)).alias("_mol")))
-    samples = read_k.select(*SAMPLE_KEYS).distinct()
+    read_k = per_k.groupBy(*SAMPLE_KEYS, "_k").agg(F.sum("_r").alias("_r"))
+    mol_k = (per_k.join(cells, BARCODE_KEYS, "left_semi")
+                  .groupBy(*molecule).agg(F.min("_k").alias("_k"))
+                  .groupBy(*SAMPLE_KEYS, "_k").agg(F.count(F.lit(1)).alias("_mol")))
+    samples = per_k.select(*SAMPLE_KEYS).distinct()
     grid = samples.select(*SAMPLE_KEYS, F.explode(F.sequence(F.lit(1), F.lit(len(fractions)))).alias("_i"))
     frac = F.element_at(F.array(*[F.lit(float(f)) for f in fractions]), F.col("_i"))
-    per_k = (grid.join(read_k.withColumnRenamed("_k", "_i"), [*SAMPLE_KEYS, "_i"], "left")
+    steps = (grid.join(read_k.withColumnRenamed("_k", "_i"), [*SAMPLE_KEYS, "_i"], "left")
                  .join(mol_k.withColumnRenamed("_k", "_i"), [*SAMPLE_KEYS, "_i"], "left"))
     upto = Window.partitionBy(*SAMPLE_KEYS).orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    out = (per_k.withColumn("reads", F.sum(F.coalesce("_r", F.lit(0))).over(upto))
+    out = (steps.withColumn("reads", F.sum(F.coalesce("_r", F.lit(0))).over(upto))
                 .withColumn("molecules", F.sum(F.coalesce("_mol", F.lit(0))).over(upto))
                 .join(n_cells, SAMPLE_KEYS, "left"))
-    return out.select(*SAMPLE_KEYS, frac.alias("fraction"), "reads", "molecules",
+    return out.select(*SAMPLE_KEYS, frac.alias("fraction"), F.col("reads").cast("bigint"), "molecules",
                       F.when(F.col("_cells") > 0, F.col("molecules") / F.col("_cells")).alias("mean_umis_per_cell"),
                       F.when(F.col("reads") > 0, 1 - F.col("molecules") / F.col("reads")).alias("saturation"))
 

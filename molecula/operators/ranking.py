@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molecula.operators.reuse import materialize
+
 # monotonically_increasing_id() puts the partition id above bit 33 and the
 # row's position within its partition in the low 33 bits.
 _ROW_BITS = (1 << 33) - 1
@@ -27,14 +29,17 @@ def positions_within(df: DataFrame, group_cols: list[str], order: list[Column],
     each partition then holds consecutive runs of rows, a group may span
     many partitions, and a row's position is the number of its group's rows
     in earlier partitions plus its offset in its own. The per-(partition,
-    group) counts table has at most partitions + groups rows.
+    group) counts table has at most partitions + groups rows. The sorted
+    rows are materialized once, so the counts and the positions read the
+    same partitioning.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_seq", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))))
+    ranged = materialize(
+        df.repartitionByRange(n, *keys)
+          .sortWithinPartitions(*keys)
+          .withColumn("_part", F.spark_partition_id())
+          .withColumn("_seq", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))))
     chunks = (ranged.groupBy("_part", *group_cols)
                     .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
