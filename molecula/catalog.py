@@ -15,6 +15,7 @@ from molecula.operators import approx, cells, delivery, demux, files, matrix, ru
 from molecula.plans.deliver import run_deliver_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.process import run_process_job
+from molecula.plans.projects import run_latest_matrices_job
 from molecula.session import input_key, work_dir
 from molecula.sources.tables import Tables
 from molecula.streaming.counts import (PLAN_VERSION, incremental_count_matrix_job,
@@ -168,6 +169,14 @@ def process_runs(spark, root) -> DataFrame:
     return run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out, resume=False)
 
 
+def latest_project_matrices(spark, root) -> DataFrame:
+    """Merge each project's latest-run matrix into the project matrix table
+    and return the table."""
+    t = _t(spark, root)
+    table = work_dir(spark, "project_matrices", input_key(root))
+    return run_latest_matrices_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, table)
+
+
 # Cells
 
 def cell_qc_metrics(spark, root) -> DataFrame:
