@@ -10,8 +10,9 @@ its earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from molecula.operators import approx, cells, delivery, demux, files, matrix, runs, sheets
+from molecula.operators import analysis, approx, cells, delivery, demux, files, matrix, runs, sheets
 from molecula.plans.deliver import run_deliver_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.process import run_process_job
@@ -244,6 +245,37 @@ def saturation_curve(spark, root) -> DataFrame:
     return cells.saturation_curve(t.seq_reads, t.sheet_rows)
 
 
+# Secondary analysis
+
+def cluster_cells(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.cluster_cells(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
+
+
+def embed_cells(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.embed_cells(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
+
+
+def marker_genes(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return analysis.marker_genes(cells.filtered_matrix(t.seq_reads, t.sheet_rows), t.genes)
+
+
+def reanalyze_combined(spark, root) -> DataFrame:
+    """Recluster each run's combined matrix on the cells called in each of
+    its libraries, leaving mitochondrial genes out of the variable genes,
+    with eight clusters."""
+    t = _t(spark, root)
+    combined = matrix.aggregated_matrix(t.seq_reads, t.sheet_rows, t.seq_runs)
+    per_cell = (combined.groupBy("run_id", "sample", F.col("cell_id").alias("barcode"))
+                        .agg(F.sum("umi_count").alias("umis")))
+    called = (cells.call_cells(per_cell).where("is_cell")
+                   .select("run_id", F.col("barcode").alias("cell_id")))
+    nuclear = t.genes.where(F.col("chrom") != cells.MITO_CHROM).select("gene_id")
+    return analysis.reanalyze_combined(combined, called, nuclear, k=8)
+
+
 # Approximate statistics
 
 def approx_umis_per_cell(spark, root) -> DataFrame:
