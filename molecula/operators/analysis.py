@@ -191,28 +191,36 @@ def _centers(assigned: DataFrame, group_keys: list[str]) -> DataFrame:
                     .agg(vector_to_array(Summarizer.mean(array_to_vector("pcs"))).alias("center")))
 
 
-def _assign(points: DataFrame, centers: DataFrame, group_keys: list[str]) -> DataFrame:
-    """Points with the cluster of their nearest center (ties: lower index).
-    Each group's centers are one row, so the join is 1:1 per point."""
+def _assign(points: DataFrame, centers: DataFrame, group_keys: list[str],
+            keep_center: bool = False) -> DataFrame:
+    """Points with the cluster of their nearest center (ties: lower index)
+    and, with `keep_center`, that center as `_prev`. Each group's centers
+    are one row, so the join is 1:1 per point."""
     packed = (centers.groupBy(*group_keys)
                      .agg(F.array_sort(F.collect_list(F.struct("cluster", "center"))).alias("_c")))
-    start = F.struct(F.lit(-1).alias("cluster"), F.lit(float("inf")).alias("d"))
+    start = F.struct(F.lit(-1).alias("cluster"), F.lit(float("inf")).alias("d"),
+                     F.lit(None).cast("array<double>").alias("center"))
     best = F.aggregate(
         "_c", start,
         lambda acc, c: F.when(_sq_dist("pcs", c["center"]) < acc["d"],
-                              F.struct(c["cluster"].alias("cluster"), _sq_dist("pcs", c["center"]).alias("d")))
+                              F.struct(c["cluster"].alias("cluster"),
+                                       _sq_dist("pcs", c["center"]).alias("d"),
+                                       c["center"].alias("center")))
                         .otherwise(acc))
-    return (points.join(packed, group_keys)
-                  .select(*[c for c in points.columns], best["cluster"].alias("cluster")))
+    cols = [*points.columns, best["cluster"].alias("cluster")]
+    if keep_center:
+        cols.append(best["center"].alias("_prev"))
+    return points.join(packed, group_keys).select(*cols)
 
 
-def _shift(old: DataFrame, new: DataFrame, group_keys: list[str]) -> float:
-    """Total squared movement of the centers; infinite if clusters changed."""
-    j = old.alias("o").join(new.alias("n"), [*group_keys, "cluster"], "full_outer")
-    moved = F.when(F.col("o.center").isNull() | F.col("n.center").isNull(), F.lit(float("inf"))) \
-             .otherwise(_sq_dist(F.col("o.center"), F.col("n.center")))
-    value = j.agg(F.sum(moved)).first()[0]
-    return 0.0 if value is None else float(value)
+def _step(points: DataFrame, centers: DataFrame, group_keys: list[str]) -> DataFrame:
+    """One Lloyd round: new centers, each with `moved`, its squared distance
+    from the center it replaces."""
+    return (_assign(points, centers, group_keys, keep_center=True)
+            .groupBy(*group_keys, "cluster")
+            .agg(vector_to_array(Summarizer.mean(array_to_vector("pcs"))).alias("center"),
+                 F.any_value("_prev").alias("_prev"))
+            .select(*group_keys, "cluster", "center", _sq_dist("center", "_prev").alias("moved")))
 
 
 def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
@@ -235,12 +243,14 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
     else:
         init = pts.withColumn("cluster", F.lit(0))
     centers = _cut(_centers(init, group_keys))
+    n_centers = centers.count()
     for _ in range(max_iter):
-        new = _cut(_centers(_assign(pts, centers, group_keys), group_keys))
-        moved = _shift(centers, new, group_keys)
-        centers = new
-        if moved <= tol:
+        new = _cut(_step(pts, centers, group_keys))
+        moved, n_new = new.agg(F.sum("moved"), F.count(F.lit(1))).first()
+        centers = new.select(*group_keys, "cluster", "center")
+        if n_new == n_centers and (moved or 0.0) <= tol:
             break
+        n_centers = n_new
     assigned = _assign(pts, centers, group_keys)
     sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
