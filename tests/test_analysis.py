@@ -136,3 +136,51 @@ def test_t_distribution_p_values():
     got = t_two_sided_p([2.0, 2.228, 10.0, 0.0, float("nan")], [10, 10, 3, 5, 4])
     np.testing.assert_allclose(got[:4], [0.073388, 0.050012, 0.002128, 1.0], atol=2e-6)
     assert math.isnan(got[4])
+
+
+def test_jobs_on_tables_with_nulls_and_repeats(spark):
+    from molecula import catalog
+    from molecula.operators import cells
+    from molecula.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    filtered = cells.filtered_matrix(t.seq_reads, t.sheet_rows)
+    per_sample = filtered.select("run_id", "sample", "barcode").distinct()
+    sizes = per_sample.groupBy("run_id", "sample").count()
+    eligible = {(r.run_id, r.sample, r.barcode) for r in
+                per_sample.join(sizes.where("count >= 3"), ["run_id", "sample"]).collect()}
+
+    clusters = catalog.cluster_cells(spark, root).collect()
+    assert {(r.run_id, r.sample, r.barcode) for r in clusters} == eligible
+    assert len(clusters) == len(eligible)
+    counts = {}
+    for r in clusters:
+        counts.setdefault((r.run_id, r.sample), {}).setdefault(r.cluster, 0)
+        counts[(r.run_id, r.sample)][r.cluster] += 1
+    for per_cluster in counts.values():
+        labels = sorted(per_cluster)
+        assert labels == list(range(1, len(labels) + 1)) and len(labels) <= analysis.K
+        assert [per_cluster[k] for k in labels] == sorted(per_cluster.values(), reverse=True)
+
+    emb = catalog.embed_cells(spark, root).collect()
+    assert {(r.run_id, r.sample, r.barcode) for r in emb} == eligible
+    assert all(math.isfinite(r.x) and math.isfinite(r.y) for r in emb)
+
+    markers = catalog.marker_genes(spark, root).collect()
+    assert all(0.0 <= r.p_adj <= 0.05 and r.log2_fold_change > 0 and r.p_value <= r.p_adj
+               for r in markers)
+
+    combined = catalog.reanalyze_combined(spark, root).collect()
+    assert len({(r.run_id, r.cell_id) for r in combined}) == len(combined)
+    assert all(1 <= r.cluster <= 8 for r in combined)
+
+
+def test_components_do_not_depend_on_partitioning(spark):
+    df, _ = _planted(spark)
+    one = {r.barcode: r.pcs for r in analysis.analyze(df.coalesce(1), GROUP, "barcode", dims=8)[1].collect()}
+    many = {r.barcode: r.pcs for r in analysis.analyze(df.repartition(7), GROUP, "barcode", dims=8)[1].collect()}
+    assert one.keys() == many.keys()
+    for c in one:
+        np.testing.assert_allclose(one[c], many[c], rtol=1e-9, atol=1e-9)
