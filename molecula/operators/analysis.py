@@ -374,7 +374,7 @@ def marker_genes(filtered: DataFrame, genes: DataFrame, k: int = K,
     expr, pcs = analyze(filtered, SAMPLE_GROUP, "barcode", **params)
     clusters = _cut(kmeans(pcs, SAMPLE_GROUP, k))
     table = marker_table(expr, clusters, SAMPLE_GROUP, "barcode", max_p_adj, up_only)
-    names = F.broadcast(genes.select("gene_id", "gene_name"))
+    names = genes.select("gene_id", "gene_name")
     return (table.join(names, "gene_id", "left")
                  .select(*SAMPLE_GROUP, "cluster", "gene_id", "gene_name", "cells_in", "cells_out",
                          "pct_in", "pct_out", "mean_in", "mean_out", "log2_fold_change",

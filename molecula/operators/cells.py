@@ -28,9 +28,14 @@ VALID_BARCODE = r"^[ACGT]{16}$"
 
 
 def _mito_genes(genes: DataFrame) -> DataFrame:
-    """Mitochondrial gene ids; a subset of the fixed annotation, broadcast."""
-    return F.broadcast(genes.where(F.col("chrom") == MITO_CHROM)
-                       .select("gene_id", F.lit(True).alias("_mito")))
+    """Mitochondrial gene ids, a subset of the annotation.
+
+    Joined without a hint: Spark broadcasts it while its size estimate (and,
+    with adaptive execution, its measured size) is under the broadcast
+    threshold, and falls back to a sort-merge join beyond it.
+    """
+    return (genes.where(F.col("chrom") == MITO_CHROM)
+                 .select("gene_id", F.lit(True).alias("_mito")))
 
 
 def barcode_molecules(counts: DataFrame, genes: DataFrame | None = None) -> DataFrame:
@@ -147,7 +152,7 @@ def filtered_matrix(reads: DataFrame, sheet: DataFrame,
 
 
 def _gene_names(genes: DataFrame) -> DataFrame:
-    return F.broadcast(genes.select("gene_id", "gene_name", "genome"))
+    return genes.select("gene_id", "gene_name", "genome")
 
 
 def summarize_genes(filtered: DataFrame, genes: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ def named_matrix(reads: DataFrame, sheet: DataFrame, genes: DataFrame) -> DataFr
 def biotype_share(reads: DataFrame, sheet: DataFrame, genes: DataFrame) -> DataFrame:
     """Share of each sample's molecules by gene class ('unknown' when unannotated)."""
     counts = count_matrix_of(reads, sheet)
-    classes = F.broadcast(genes.select("gene_id", "biotype"))
+    classes = genes.select("gene_id", "biotype")
     per = (counts.join(classes, "gene_id", "left")
                  .groupBy(*SAMPLE_KEYS, F.coalesce("biotype", F.lit("unknown")).alias("biotype"))
                  .agg(F.sum("umi_count").alias("umis")))
