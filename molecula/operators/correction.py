@@ -37,18 +37,21 @@ def _neighbour_parent(items: DataFrame, keys: list[str], seq: str, weight: str,
     qualifies. Ties in weight go to the larger sequence, so two equal
     neighbours never adopt each other.
     """
-    expanded = items.select(*keys, seq, weight, F.explode(_masked(seq)).alias("_m"))
-    expanded = expanded.select(*keys, seq, weight, F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
-    best = (expanded.groupBy(*keys, "_pos", "_key")
-                    .agg(F.max_by(F.struct(weight, seq), F.struct(weight, seq)).alias("_best"),
-                         F.count(F.lit(1)).alias("_members"))
-                    .where(F.col("_members") > 1))
-    linked = (expanded.join(best, [*keys, "_pos", "_key"])
-              .where(F.col(f"_best.{seq}") != F.col(seq)))
-    ok = accept(F.col(f"_best.{weight}"), F.col(weight))
+    expanded = items.select(*keys, F.explode(_masked(seq)).alias("_m"), F.struct(weight, seq).alias("_own"))
+    # A masked group holds one sequence per symbol at the masked position
+    # (at most five for ACGTN), so collecting its members is bounded; each
+    # member's candidate parent is the group's heaviest other member, found
+    # without joining the expanded rows back to the group.
+    groups = (expanded.groupBy(*keys, F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
+                      .agg(F.collect_list("_own").alias("_members"))
+                      .where(F.size("_members") > 1))
+    linked = (groups.select(*keys, F.array_max("_members").alias("_best"),
+                            F.explode("_members").alias("_own"))
+                    .where(F.col(f"_best.{seq}") != F.col(f"_own.{seq}")))
+    ok = accept(F.col(f"_best.{weight}"), F.col(f"_own.{weight}"))
     candidates = (linked.where(ok)
-                  .groupBy(*keys, seq)
-                  .agg(F.max_by(F.col("_best"), F.col("_best")).alias("_p")))
+                  .groupBy(*keys, F.col(f"_own.{seq}").alias(seq))
+                  .agg(F.max("_best").alias("_p")))
     return (items.join(candidates, [*keys, seq], "left")
                  .select(*keys, seq, weight,
                          F.col(f"_p.{seq}").alias("parent"),
