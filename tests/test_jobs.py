@@ -56,3 +56,31 @@ def test_manifest_csv_per_run_in_sheet_order(spark):
     assert lines == ["library_id,molecule_h5", "S1,../counts/S1/outs/molecule_info.h5",
                      "S2,../counts/S2/outs/molecule_info.h5", "S3,../counts/S3/outs/molecule_info.h5"]
     assert not os.path.exists(os.path.join(out, "run_id=8"))
+
+
+def test_process_job_resume_rewrites_a_partial_table(spark):
+    from molecula.plans.process import process_runs, run_process_job
+    from molecula.sources.sinks import COMPLETE_MARKER, is_complete, write_table
+    from molecula.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.001"))
+    whole = sorted(run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads,
+                                   tempfile.mkdtemp(prefix="process-")).collect())
+    assert whole
+
+    # A matrices table stopped part way: only its per-sample partitions were
+    # moved into place, and no completion marker was written.
+    out = tempfile.mkdtemp(prefix="process-")
+    matrices = os.path.join(out, "matrices")
+    partial = process_runs(t.seq_runs, t.sheet_rows, t.seq_reads).where(F.col("scope") == "sample")
+    write_table(partial, matrices, ["scope", "run_id"])
+    assert not is_complete(spark, matrices)
+
+    resumed = sorted(run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out).collect())
+    assert resumed == whole
+    for step in ("left_out_runs", "manifests", "matrices"):
+        assert os.path.isdir(os.path.join(out, step, COMPLETE_MARKER))
+
+    # Resuming a finished job skips every step and returns the same rows.
+    again = sorted(run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out).collect())
+    assert again == whole
