@@ -242,16 +242,23 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
                    .drop("_cuts"))
     else:
         init = pts.withColumn("cluster", F.lit(0))
-    centers = _cut(_centers(init, group_keys))
-    n_centers = centers.count()
+    # Each group converges on its own: once its centers move no more than
+    # `tol` in total and none is dropped, it is marked done and its points
+    # leave the rounds, so a group's clusters never depend on which other
+    # groups were clustered with it.
+    centers = _cut(_centers(init, group_keys).withColumn("done", F.lit(False)))
+    in_group = Window.partitionBy(*group_keys)
     for _ in range(max_iter):
-        new = _cut(_step(pts, centers, group_keys))
-        moved, n_new = new.agg(F.sum("moved"), F.count(F.lit(1))).first()
-        centers = new.select(*group_keys, "cluster", "center")
-        if n_new == n_centers and (moved or 0.0) <= tol:
+        active = centers.where(~F.col("done")).drop("done")
+        before = active.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_before"))
+        settled = ((F.count(F.lit(1)).over(in_group) == F.col("_before"))
+                   & (F.coalesce(F.sum("moved").over(in_group), F.lit(0.0)) <= tol))
+        stepped = (_step(pts, active, group_keys).join(before, group_keys)
+                   .select(*group_keys, "cluster", "center", settled.alias("done")))
+        centers = _cut(centers.where("done").unionByName(stepped))
+        if centers.where(~F.col("done")).isEmpty():
             break
-        n_centers = n_new
-    assigned = _assign(pts, centers, group_keys)
+    assigned = _assign(pts, centers.drop("done"), group_keys)
     sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
     labels = sizes.select(*group_keys, "cluster", F.row_number().over(order).alias("_label"))

@@ -184,3 +184,27 @@ def test_components_do_not_depend_on_partitioning(spark):
     assert one.keys() == many.keys()
     for c in one:
         np.testing.assert_allclose(one[c], many[c], rtol=1e-9, atol=1e-9)
+
+
+def test_groups_converge_independently(spark):
+    """A group's clusters are the same whether or not another group, which
+    needs more rounds, is clustered alongside it (points made up here)."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for b, (cx, cy) in enumerate([(0, 0), (10, 0), (0, 10)]):
+        rows += [(1, "A", f"a{b}{i}", [cx + float(rng.normal(0, .3)), cy + float(rng.normal(0, .3))])
+                 for i in range(10)]
+    for b, (cx, cy) in enumerate([(0, 0), (3, 2), (6, 0)]):
+        rows += [(2, "B", f"b{b}{i}", [cx + float(rng.normal(0, 1.2)), cy + float(rng.normal(0, 1.2))])
+                 for i in range(20)]
+    schema = "run_id bigint, sample string, barcode string, pcs array<double>"
+    both = analysis.kmeans(spark.createDataFrame(rows, schema), GROUP, k=3).collect()
+    alone = analysis.kmeans(spark.createDataFrame([r for r in rows if r[1] == "A"], schema),
+                            GROUP, k=3).collect()
+    labels = {r.barcode: r.cluster for r in both if r.sample == "A"}
+    assert labels == {r.barcode: r.cluster for r in alone}
+    blobs = {b: {labels[c] for c in labels if c.startswith(f"a{b}")} for b in range(3)}
+    assert all(len(s) == 1 for s in blobs.values())
+    assert len(set().union(*blobs.values())) == 3
+    assert {r.cluster for r in both if r.sample == "B"} <= {1, 2, 3}
+    assert sum(1 for r in both if r.sample == "B") == 60
