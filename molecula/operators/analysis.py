@@ -17,8 +17,9 @@ ever holds a whole sample:
   sum over its cells with map-side partial aggregation; its eigenvectors
   are computed from that small matrix alone (one row per group), and cells
   are projected onto them with array expressions.
-- k-means (Lloyd's algorithm) starts from quantiles of the first component
-  and iterates on a table of centers (k rows per group). Each iteration is
+- k-means (Lloyd's algorithm) starts from k-means++ seeds, drawn for all
+  groups at once with hashed exponential keys (one pass per seed), and
+  iterates on a table of centers (k rows per group). Each iteration is
   one pass over the cells' components, joined 1:1 to their group's
   centers; the centers are checkpointed into the session's checkpoint
   folder each round, so lineage stays short and a lost executor does not
@@ -185,12 +186,6 @@ def principal_components(points: DataFrame, group_keys: list[str], cell_col: str
                   .select(*cell, F.transform("components", lambda c: _dot(centered, c)).alias("pcs")))
 
 
-def _centers(assigned: DataFrame, group_keys: list[str]) -> DataFrame:
-    """(group…, cluster, center): mean of each cluster's points."""
-    return (assigned.groupBy(*group_keys, "cluster")
-                    .agg(vector_to_array(Summarizer.mean(array_to_vector("pcs"))).alias("center")))
-
-
 def _assign(points: DataFrame, centers: DataFrame, group_keys: list[str],
             keep_center: bool = False) -> DataFrame:
     """Points with the cluster of their nearest center (ties: lower index)
@@ -223,30 +218,55 @@ def _step(points: DataFrame, centers: DataFrame, group_keys: list[str]) -> DataF
             .select(*group_keys, "cluster", "center", _sq_dist("center", "_prev").alias("moved")))
 
 
+def _seed_centers(pts: DataFrame, group_keys: list[str], k: int, seed: int) -> DataFrame:
+    """(group…, cluster, center): k-means++ seeding for every group at once.
+
+    The first center is a uniformly drawn point; each further center is a
+    point drawn with probability proportional to its squared distance to
+    the nearest chosen center. A draw is the point of smallest
+    -ln(u) / weight, u being a uniform number hashed from the cell and the
+    draw number (an exact weighted draw, and the same on any partitioning),
+    so each draw is one pass over the points and a min-by per group. Points
+    that coincide with chosen centers are never drawn, so a group with fewer
+    distinct points than k gets fewer centers.
+    """
+    cell = [c for c in pts.columns if c not in group_keys and c != "pcs"]
+
+    def uniform(draw: int):
+        bits = F.xxhash64(*cell, F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1))
+        return (bits.cast("double") + 0.5) / float(1 << 53)
+
+    def drawn(weighted: DataFrame, draw: int, weight) -> DataFrame:
+        key = -F.log(uniform(draw)) / weight
+        return (weighted.where(weight > 0).groupBy(*group_keys)
+                        .agg(F.min_by("pcs", key).alias("center"))
+                        .select(*group_keys, F.lit(draw).alias("cluster"), "center"))
+
+    centers = _cut(drawn(pts, 0, F.lit(1.0)))
+    for draw in range(1, k):
+        packed = centers.groupBy(*group_keys).agg(F.collect_list("center").alias("_c"))
+        nearest = F.aggregate("_c", F.lit(float("inf")),
+                              lambda acc, c: F.least(acc, _sq_dist("pcs", c)))
+        weighted = pts.join(packed, group_keys).withColumn("_d2", nearest)
+        centers = _cut(centers.unionByName(drawn(weighted, draw, F.col("_d2"))))
+    return centers
+
+
 def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
-           max_iter: int = MAX_ITER, tol: float = TOL) -> DataFrame:
+           max_iter: int = MAX_ITER, tol: float = TOL, seed: int = SEED) -> DataFrame:
     """Points (group…, cell…, pcs) with `cluster`, numbered from 1 by
-    cluster size (largest first, ties by initial order).
+    cluster size (largest first, ties by seeding order).
 
-    Initial clusters split each group at quantiles of its first component,
-    so a group of fewer distinct values than k gets fewer clusters; a
-    cluster that loses all its points is dropped.
+    Centers are seeded by k-means++ (`_seed_centers`); a cluster that
+    loses all its points is dropped.
     """
     pts = _cut(points.where(F.size("pcs") > 0))
-    first = F.col("pcs")[0]
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        cuts = pts.groupBy(*group_keys).agg(F.percentile_approx(first, probs, 10000).alias("_cuts"))
-        init = (pts.join(cuts, group_keys)
-                   .withColumn("cluster", F.size(F.filter("_cuts", lambda c: c < first)))
-                   .drop("_cuts"))
-    else:
-        init = pts.withColumn("cluster", F.lit(0))
+    seeded = _seed_centers(pts, group_keys, k, seed)
     # Each group converges on its own: once its centers move no more than
     # `tol` in total and none is dropped, it is marked done and its points
     # leave the rounds, so a group's clusters never depend on which other
     # groups were clustered with it.
-    centers = _cut(_centers(init, group_keys).withColumn("done", F.lit(False)))
+    centers = seeded.withColumn("done", F.lit(False))
     in_group = Window.partitionBy(*group_keys)
     for _ in range(max_iter):
         active = centers.where(~F.col("done")).drop("done")

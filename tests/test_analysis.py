@@ -208,3 +208,23 @@ def test_groups_converge_independently(spark):
     assert len(set().union(*blobs.values())) == 3
     assert {r.cluster for r in both if r.sample == "B"} <= {1, 2, 3}
     assert sum(1 for r in both if r.sample == "B") == 60
+
+
+def test_seeding_finds_clusters_apart_on_a_later_component(spark):
+    """Three bands that differ only in the second coordinate, spread evenly
+    along the first (points made up here): every band is one cluster."""
+    rng = np.random.default_rng(11)
+    rows = [(1, "A", f"b{band}{i}", [float(rng.uniform(0, 3)), band * 6 + float(rng.normal(0, .4))])
+            for band in range(3) for i in range(25)]
+    df = spark.createDataFrame(rows, "run_id bigint, sample string, barcode string, pcs array<double>")
+    labels = {r.barcode: r.cluster for r in analysis.kmeans(df, GROUP, k=3).collect()}
+    bands = {band: {labels[c] for c in labels if c.startswith(f"b{band}")} for band in range(3)}
+    assert all(len(s) == 1 for s in bands.values())
+    assert len(set().union(*bands.values())) == 3
+
+
+def test_seeding_gives_fewer_clusters_than_distinct_points_allow(spark):
+    rows = [(1, "A", f"c{i}", [1.0, 2.0]) for i in range(4)] + [(1, "A", "d", [5.0, 5.0])]
+    df = spark.createDataFrame(rows, "run_id bigint, sample string, barcode string, pcs array<double>")
+    got = {r.barcode: r.cluster for r in analysis.kmeans(df, GROUP, k=4).collect()}
+    assert got == {"c0": 1, "c1": 1, "c2": 1, "c3": 1, "d": 2}
