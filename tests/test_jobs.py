@@ -60,7 +60,7 @@ def test_manifest_csv_per_run_in_sheet_order(spark):
 
 def test_process_job_resume_rewrites_a_partial_table(spark):
     from molecula.plans.process import process_runs, run_process_job
-    from molecula.sources.sinks import COMPLETE_MARKER, is_complete, write_table
+    from molecula.sources.sinks import COMPLETE_MARKER, is_complete, set_complete, write_table
     from molecula.sources.tables import Tables
 
     t = Tables(spark, data_dir("sf0.001"))
@@ -84,3 +84,11 @@ def test_process_job_resume_rewrites_a_partial_table(spark):
     # Resuming a finished job skips every step and returns the same rows.
     again = sorted(run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out).collect())
     assert again == whole
+
+    # A rewrite of the once-whole table stopped part way is written again.
+    set_complete(spark, matrices, False)
+    write_table(partial, matrices, ["scope", "run_id"])
+    assert os.path.isdir(os.path.join(matrices, COMPLETE_MARKER))
+    assert not is_complete(spark, matrices)
+    rewritten = sorted(run_process_job(spark, t.seq_runs, t.sheet_rows, t.seq_reads, out).collect())
+    assert rewritten == whole
