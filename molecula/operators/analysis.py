@@ -383,7 +383,8 @@ def cluster_cells(filtered: DataFrame, k: int = K, **params) -> DataFrame:
     """(run_id, sample, barcode, cluster): k-means clusters of each sample's
     called cells on their principal components; cluster 1 is the largest."""
     _, pcs = analyze(filtered, SAMPLE_GROUP, "barcode", **params)
-    return kmeans(pcs, SAMPLE_GROUP, k).select(*SAMPLE_GROUP, "barcode", "cluster")
+    seed = params.get("seed", SEED)
+    return kmeans(pcs, SAMPLE_GROUP, k, seed=seed).select(*SAMPLE_GROUP, "barcode", "cluster")
 
 
 def embed_cells(filtered: DataFrame, **params) -> DataFrame:
@@ -399,7 +400,7 @@ def marker_genes(filtered: DataFrame, genes: DataFrame, k: int = K,
     cells, with fold change, detection shares, t statistic and adjusted
     p-value, labelled with the gene's name."""
     expr, pcs = analyze(filtered, SAMPLE_GROUP, "barcode", **params)
-    clusters = _cut(kmeans(pcs, SAMPLE_GROUP, k))
+    clusters = _cut(kmeans(pcs, SAMPLE_GROUP, k, seed=params.get("seed", SEED)))
     table = marker_table(expr, clusters, SAMPLE_GROUP, "barcode", max_p_adj, up_only)
     names = genes.select("gene_id", "gene_name")
     return (table.join(names, "gene_id", "left")
@@ -424,7 +425,7 @@ def reanalyze_combined(combined: DataFrame, cells: DataFrame | None = None,
     library = m.select("run_id", "cell_id", "sample").distinct()
     _, pcs = analyze(m, RUN_GROUP, "cell_id", genes, n_genes, dims, n_components, seed)
     pcs = _cut(pcs)
-    clusters = kmeans(pcs, RUN_GROUP, k)
+    clusters = kmeans(pcs, RUN_GROUP, k, seed=seed)
     emb = embedding(pcs, RUN_GROUP, "cell_id")
     return (clusters.select("run_id", "cell_id", "cluster")
                     .join(emb, ["run_id", "cell_id"])
