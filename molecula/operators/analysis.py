@@ -21,7 +21,7 @@ ever holds a whole sample:
   groups at once with hashed exponential keys (one pass per seed), and
   iterates on a table of centers (k rows per group). Each iteration is
   one pass over the cells' components, joined 1:1 to their group's
-  centers; the centers are checkpointed into the session's checkpoint
+  centers, and a group leaves the iterations once its centers settle; the centers are checkpointed into the session's checkpoint
   folder each round, so lineage stays short and a lost executor does not
   replay earlier rounds.
 - Marker genes: Welch's t-test of log-normalized expression in a cluster
