@@ -228,3 +228,17 @@ def test_seeding_gives_fewer_clusters_than_distinct_points_allow(spark):
     df = spark.createDataFrame(rows, "run_id bigint, sample string, barcode string, pcs array<double>")
     got = {r.barcode: r.cluster for r in analysis.kmeans(df, GROUP, k=4).collect()}
     assert got == {"c0": 1, "c1": 1, "c2": 1, "c3": 1, "d": 2}
+
+
+def test_kmeans_does_not_depend_on_partitioning(spark):
+    """The same points (made up here) in one partition and in seven give the
+    same clusters: seeding draws come from hashes of the cells, not from
+    their order."""
+    rng = np.random.default_rng(5)
+    rows = [(1, "A", f"p{c}{i}", [cx + float(rng.normal(0, .5)), cy + float(rng.normal(0, .5))])
+            for c, (cx, cy) in enumerate([(0, 0), (6, 0), (0, 6), (6, 6)]) for i in range(15)]
+    df = spark.createDataFrame(rows, "run_id bigint, sample string, barcode string, pcs array<double>")
+    one = {r.barcode: r.cluster for r in analysis.kmeans(df.coalesce(1), GROUP, k=4).collect()}
+    seven = {r.barcode: r.cluster for r in analysis.kmeans(df.repartition(7), GROUP, k=4).collect()}
+    assert one == seven
+    assert len(set(one.values())) == 4
