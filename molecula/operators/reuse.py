@@ -3,22 +3,26 @@
 Spark reuses an exchange only when two branches are identical, and column
 pruning usually makes them differ, so a DataFrame used twice is computed
 twice — for a table derived from all reads, that is a second pass over the
-reads. `materialize` writes such an intermediate once with a reliable
-checkpoint into the session's checkpoint folder (shared storage on a
-cluster), which also cuts its lineage, so a lost executor does not replay
-the reads. Use it only for intermediates much smaller than their input.
+reads. `materialize` writes such an intermediate as Parquet below the
+session's `spark.checkpoint.dir` (shared storage on a cluster) and returns
+the written table. That cuts its lineage, so a lost executor does not replay
+what came before; later reads take only the columns they need; and Spark
+knows the table's true size when it selects joins. The folder is scratch
+space: its tables can go once the session that wrote them has ended.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from molecula.session import work_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    """`df` as a table of its own. Raises if `spark.checkpoint.dir` is not set."""
+    spark = df.sparkSession
+    path = work_dir(spark, "intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
