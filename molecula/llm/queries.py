@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.llm import byte_bpe, exact_dedup, packing, quality_rules, recount, secrets
+from molecula.llm import byte_bpe, exact_dedup, line_dedup, packing, quality_rules, recount, rule_ensemble, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,8 +56,19 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return rule_ensemble.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines after those that earlier documents have are dropped, as a digest."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
 
 
-near_copies = scored_documents = repeated_lines = repeated_passages
+near_copies = repeated_passages
