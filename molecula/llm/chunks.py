@@ -14,19 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from molecula.llm.spans import SpanHasher, texts_of
 
 # Bytes of text looked up at a time.
 WINDOW = 1 << 21
 # Distinct chunks remembered by a Python worker.
 REMEMBERED = 2_000_000
 
-_rng = np.random.default_rng(20240229)
-_BYTE = _rng.integers(1, 1 << 63, 256, np.uint64)
-_BASE = int(_rng.integers(1, 1 << 62)) * 2 + 1
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
-
-
 def starts(data: np.ndarray) -> np.ndarray:
     """Where chunks start in `data`, UTF-8 bytes of one text; 0 is not listed.
 
@@ -42,22 +37,6 @@ def starts(data: np.ndarray) -> np.ndarray:
     return found[~other]
 
 
-def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column, and where each text starts and the last ends; nulls are empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    return data[at[0]:at[-1]], at - at[0]
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 to base ** n, modulo 2 ** 64."""
-    powers = np.full(n + 1, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers)
-
-
 class ChunkTable:
     """Encodes texts with a memory of chunks.
 
@@ -68,7 +47,7 @@ class ChunkTable:
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
         self._encode = encode
-        self._powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+        self._hash = SpanHasher()
         self._forget()
 
     def _forget(self) -> None:
@@ -77,16 +56,6 @@ class ChunkTable:
         self._first = np.zeros(1, np.int64)  # of each slot's ids
         self._ids = np.zeros(0, np.uint32)
 
-    def _hash(self, data: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
-        if len(self._powers[0]) <= len(data):
-            n = 1 << len(data).bit_length()
-            self._powers = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * self._powers[0][:len(data)], out=sums[1:])
-        hashes = (sums[to] - sums[at]) * self._powers[1][at]
-        hashes = (hashes ^ (hashes >> np.uint64(31))) * _MIX
-        return hashes ^ (hashes >> np.uint64(29))
-
     def _look_up(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the chunks that start at `at` and cover `data`, and each chunk's number of ids."""
         to = np.append(at[1:], len(data))

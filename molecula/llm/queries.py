@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.llm import byte_bpe, exact_dedup, line_dedup, packing, quality_rules, recount, rule_ensemble, secrets
+from molecula.llm import byte_bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules, recount, rule_ensemble, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,8 +67,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return near_dedup.group_near_copies(_table(spark, folder, "documents"), width=2)
 
 
-near_copies = repeated_passages
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
