@@ -10,7 +10,7 @@ move between executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molecula.llm.text import ascii_lower
@@ -59,3 +59,13 @@ def group_copies(docs: DataFrame) -> DataFrame:
                     "text_sha256")
             .select("doc_id", "keep_id", "group_size",
                     (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("i") == 1)).alias("kept"), "text_sha256"))
+
+
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `group_copies` keeps, with all their columns."""
+    kept = group_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("digest"))
+    repeated = Window.partitionBy("id", "digest").orderBy("id")
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_text")), "left_semi")
+            .withColumn("copy", F.row_number().over(repeated)).where("copy = 1").select("row.*"))

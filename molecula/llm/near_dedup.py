@@ -75,8 +75,8 @@ def _sketches(width: int):
                 nodes.append(int.from_bytes(digest, "little", signed=True) if len(values) else None)
                 sizes.append(len(values))
                 kept.append(values[:RETAINED])
-            yield pa.record_batch([batch["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(kept, pa.list_(pa.int64()))], ["doc_id", "node", "n_shingles", "sketch"])
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                                   pa.array(kept, pa.list_(pa.int64()))], ["doc_id", "text_hash", "node", "n_shingles", "sketch"])
     return sketch
 
 
@@ -137,21 +137,10 @@ def _confirmed(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
             .where(100 * shared >= round(100 * least) * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
 
 
-def group_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
-    """Groups documents that are linked by near-equal texts.
-
-    Two documents are linked if their sets of `width`-word shingles have a
-    Jaccard similarity of at least `least`. Documents with equal sets are
-    handled as one, so groups of copies make no pairs. A null or empty text,
-    or one without words, is linked with nothing. Sets are told apart by
-    64-bit hashes.
-
-    Returns one row per input row: doc_id, n_shingles, component_id (smallest
-    doc_id reachable; null where no linked row has one), kept (doc_id is
-    component_id).
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = materialize(docs.mapInArrow(_sketches(width), "doc_id long, node long, n_shingles long, sketch array<long>"))
+def _grouped(docs: DataFrame, width: int, least: float) -> DataFrame:
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    sketched = materialize(docs.mapInArrow(
+        _sketches(width), "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>"))
     sets = materialize(sketched.where("node is not null").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")))
     pairs = materialize(_estimated(_candidates(sets), sets, least))
@@ -161,9 +150,35 @@ def group_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8) -> Da
                        .mapInArrow(_sets(width), "node long, shingles array<long>")
                        .join(used, "node", "left_semi").dropDuplicates(["node"]))
     groups = components(_confirmed(pairs, full, least))
-    rows = (sketched.select("doc_id", "node", "n_shingles").join(groups, "node", "left")
+    rows = (sketched.drop("sketch").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return (rows.join(smallest, "component", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
+            .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("smallest")))
+            .select("doc_id", "text_hash", "n_shingles", "component_id",
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def group_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+    """Groups documents that are linked by near-equal texts.
+
+    Two documents are linked if their sets of `width`-word shingles have a
+    Jaccard similarity of at least `least`. Documents with equal sets are
+    handled as one, so groups of copies make no pairs. A null or empty text,
+    or one without words, is linked with nothing. Sets are told apart by
+    64-bit hashes.
+
+    Returns one row per input row: doc_id, n_shingles, component_id (smallest
+    doc_id reachable; null where no linked row has one), kept (doc_id is
+    component_id, also where both are null).
+    """
+    return _grouped(docs, width, least).drop("text_hash")
+
+
+def keep_one_of_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+    """The rows of `docs` that `group_near_copies` keeps, with all their columns."""
+    dropped = (_grouped(docs, width, least).where("not kept").distinct()
+               .select(F.col("doc_id").alias("dropped"), F.col("text_hash").alias("dropped_text")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("dropped")) & (F.col("text_hash") == F.col("dropped_text"))
+    return rows.join(dropped, same, "left_anti").select("row.*")

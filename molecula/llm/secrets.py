@@ -42,19 +42,8 @@ def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
     return F.when(text.rlike(HINTS.get(kind, pattern)), found)
 
 
-def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
-    """Finds the secrets of every document.
-
-    Matches of each kind are leftmost and do not overlap; positions count code
-    points, ends are exclusive. Weak parts are reported where the parts that
-    COMPLETES asks for start within `scope` characters of them. A null or
-    empty text has no secrets. Only the matches' lengths leave the scan, and
-    they meet by document, so rows that repeat a document and its text are
-    searched once and returned as often as they occur.
-
-    Returns one row per input row: doc_id, spans (array of start, kind, end,
-    strong; by start, then kind as listed above).
-    """
+def _found(docs: DataFrame, scope: int) -> DataFrame:
+    """doc_id, text_hash, n (rows that have both) and spans."""
     text = F.coalesce("text", F.lit(""))
     kinds = {**STRONG, **WEAK}
     none = F.struct(F.lit(None).cast("string").alias("kind"), *(F.array(F.lit(0)).alias(c) for c in ("gaps", "lengths", "values")))
@@ -81,5 +70,44 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     strong = F.col("kind").isin(*STRONG)
     span = F.when(strong | complete, F.struct("start", "rank", "kind", "end", strong.alias("strong")))
     return (parts.groupBy(*own).agg(F.first("n").alias("n"), F.array_sort(F.collect_list(span)).alias("spans"))
-            .select("doc_id", "spans", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("i"))
-            .select("doc_id", F.transform("spans", lambda s: s.dropFields("rank")).alias("spans")))
+            .withColumn("spans", F.transform("spans", lambda s: s.dropFields("rank"))))
+
+
+def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
+    """Finds the secrets of every document.
+
+    Matches of each kind are leftmost and do not overlap; positions count code
+    points, ends are exclusive. Weak parts are reported where the parts that
+    COMPLETES asks for start within `scope` characters of them. A null or
+    empty text has no secrets. Only the matches' lengths leave the scan, and
+    they meet by document, so rows that repeat a document and its text are
+    searched once and returned as often as they occur.
+
+    Returns one row per input row: doc_id, spans (array of start, kind, end,
+    strong; by start, then kind as listed above).
+    """
+    return (_found(docs, scope).select("doc_id", "spans", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("i"))
+            .drop("i"))
+
+
+def mask_secrets(docs: DataFrame, mask: str = "<secret>", scope: int = 200) -> DataFrame:
+    """`docs` with every span that `find_secrets` reports replaced by `mask`.
+
+    Spans that overlap become one. All rows and columns stay as they are
+    otherwise.
+    """
+    spans = (_found(docs, scope).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_text"), "spans"))
+    text = F.col("row.text")
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+    between = lambda a, s: F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int"))
+    masked = F.aggregate("spans", start, lambda a, s: F.struct(
+        F.when((s["start"] >= a["at"]), F.concat(a["text"], between(a, s), F.lit(mask))).otherwise(a["text"]).alias("text"),
+        F.greatest(a["at"], s["end"]).alias("at")),
+        lambda a: F.concat(a["text"], F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_text"))
+    return (rows.join(spans, same, "left")
+            .select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(masked)).alias("row"))
+            .select("row.*"))
