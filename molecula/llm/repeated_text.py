@@ -288,7 +288,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"))
-    several = docs.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc", F.lit(True).alias("several"))
+    # Written first, so that Spark knows how few there are and need not move the texts to join them.
+    several = materialize(docs.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc", F.lit(True).alias("several")))
     docs = docs.join(several, "doc", "left").select(
         "doc_id", "text", "doc", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0)).alias("copy"))
     found = materialize(docs.select("doc", "copy", "text").mapInArrow(_contexts, SPANS)
