@@ -98,31 +98,67 @@ def _keys(sketch: Column, size: Column) -> Column:
     return F.array_distinct(F.concat(F.coalesce(row(3), none), F.when(size <= 5, F.coalesce(row(2), none)).otherwise(none)))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of sets to compare: in every inverted list, all members with a few leaders.
+def _shared_lists(sets: DataFrame) -> DataFrame:
+    """The inverted lists that hold several sets, as rows of key, node and n, the list's length."""
+    lists = sets.select("node", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
+    return lists.join(lists.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+
+
+def _candidates(lists: DataFrame, turn: int) -> DataFrame:
+    """Pairs of sets to compare: in every list, all members with two leaders.
 
-    Leaders are the ends of the list in orders that differ from list to list,
-    so lists of two or three give all their pairs, and a member of a large
-    group meets others in every list it is on.
+    The leaders are the ends of the list in an order that differs from list to
+    list and turn to turn. Lists of two or three so give all their pairs, and
+    a member of a large group meets others in every list it is on.
     """
-    lists = sets.select("node", F.explode(_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
-    first, second = F.col("node").bitwiseXOR(F.col("key")), F.col("node").bitwiseXOR(F.xxhash64("key"))
-    leaders = (lists.groupBy("key").agg(F.count("*").alias("n"), F.min(first).alias("a"), F.max(first).alias("b"),
-                                        F.min(second).alias("c"), F.max(second).alias("d"))
-               .where("n > 1")
-               .select("key", F.array_distinct(F.array(
-                   *(F.col(x).bitwiseXOR(F.col("key")) for x in "ab"),
-                   *(F.col(x).bitwiseXOR(F.xxhash64("key")) for x in "cd"))).alias("leaders")))
+    order = F.xxhash64("key", F.lit(turn))
+    leaders = lists.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("first"),
+                                       F.max(F.col("node").bitwiseXOR(order)).alias("last"))
+    leaders = leaders.select("key", F.array(*(F.col(x).bitwiseXOR(order) for x in ("first", "last"))).alias("leaders"))
     return (lists.join(leaders, "key").select("node", F.explode("leaders").alias("leader")).where("node != leader")
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
-def _estimated(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose union sketch leaves a similarity of `least` possible."""
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose members `groups` does not connect yet."""
+    members = lists.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    open_ = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+    return members.join(open_, "key").select("key", "node")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that `groups` does not connect yet."""
+    side = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+
+
+def _linked(sets: DataFrame, full: DataFrame, lists: DataFrame, least: float) -> DataFrame:
+    """Components of similar sets: compares in turns, until a turn links nothing new.
+
+    Lists of two or three are done after the first turn. Later turns look for
+    members of large groups whose few partners were not among the leaders.
+    They take only lists and pairs that are not connected yet.
+    """
+    large = lists.where("n > 3")
+    turn, links = 0, materialize(_confirmed(_estimated(_candidates(lists, 0), sets, least, 4), full, least))
+    groups = components(links)
+    while True:
+        turn += 1
+        large = materialize(_open_lists(large, groups))
+        new = materialize(_confirmed(_estimated(_apart(_candidates(large, turn), groups), sets, least, 2), full, least))
+        if new.isEmpty():
+            return groups
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)
+        groups = components(links)
+
+
+def _estimated(pairs: DataFrame, sets: DataFrame, least: float, deviations: float) -> DataFrame:
+    """Pairs whose union sketch estimates a similarity of `least`, or up to so many standard deviations less."""
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
     both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)) / F.size(union)
-    margin = 4 * (least * (1 - least) / RETAINED) ** 0.5
+    margin = deviations * (least * (1 - least) / RETAINED) ** 0.5
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
             .withColumn("estimate", both).where(F.col("estimate") >= least - margin)
@@ -143,13 +179,13 @@ def _grouped(docs: DataFrame, width: int, least: float) -> DataFrame:
         _sketches(width), "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>"))
     sets = materialize(sketched.where("node is not null").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")))
-    pairs = materialize(_estimated(_candidates(sets), sets, least))
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    lists = materialize(_shared_lists(sets))
+    used = lists.select("node").distinct()
     sources = sets.join(used, "node", "left_semi").select(F.col("doc_id").alias("source")).distinct()
     full = materialize(docs.join(sources, F.col("doc_id").eqNullSafe(F.col("source")), "left_semi").select("text")
                        .mapInArrow(_sets(width), "node long, shingles array<long>")
                        .join(used, "node", "left_semi").dropDuplicates(["node"]))
-    groups = components(_confirmed(pairs, full, least))
+    groups = _linked(sets, full, lists, least)
     rows = (sketched.drop("sketch").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
