@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from molecula.llm.text import ascii_lower
 from molecula.operators.reuse import materialize
 
-# Shared lines per shard, and probes that one task should answer.
-SHARD, PROBES = 1 << 18, 1 << 20
+# Lines that the documents look up per shard, which also bounds its shared ones.
+PROBES = 1 << 17
 _LAST = (1 << 63) - 1
 
 
@@ -110,8 +110,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def line_hashes(text: Column, shortest: int) -> Column:
     """A 64-bit hash of every line's key, null where the key is shorter than `shortest`."""
-    key = lambda line: F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
-    keys = F.transform(F.split(ascii_lower(text), "\n", -1), key)
+    keys = F.transform(F.split(ascii_lower(text), "\n", -1), lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")))
     return F.transform(keys, lambda k: F.when(F.length(k) >= shortest, F.xxhash64(k)))
 
 
@@ -120,7 +119,7 @@ def index_lines(hashed: DataFrame) -> DataFrame:
     lines = hashed.select("doc", F.explode(F.array_distinct("hashes")).alias("hash")).where("hash is not null")
     shared = materialize(lines.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc").alias("owner"), F.max("doc").alias("last"))
                          .where("owner < last").drop("last"))
-    shards = max(1, -(-shared.count() // SHARD))
+    shards = max(1, (hashed.agg(F.sum(F.size("hashes"))).first()[0] or 0) // PROBES)
     return materialize(shared.withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
                        .groupBy("shard").applyInArrow(_index_shard, SHARD_COLUMNS)
                        .withColumn("shards", F.lit(shards)))

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def ascii_lower(text: Column) -> Column:
-    """`text` with A to Z in lower case and all other letters as they are.
-
-    `lower` changes every capital, so texts with other capitals are taken
-    apart into runs that `lower` may and may not touch.
-    """
-    others = F.regexp_replace(text, r"[\x00-\x7F]+", "")
-    runs = F.regexp_extract_all(text, F.lit(r"[A-Z]+|[^A-Z]+"), F.lit(0))
+    """`text` with A to Z in lower case and all other letters as they are."""
     return (F.when(F.octet_length(text) == F.length(text), F.lower(text))
-            .when(F.lower(others) == others, F.lower(text))
-            .otherwise(F.array_join(F.transform(runs, lambda r: F.when(r.rlike("^[A-Z]"), F.lower(r)).otherwise(r)), "")))
+            .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))

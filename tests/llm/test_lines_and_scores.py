@@ -34,7 +34,7 @@ def plain_lines(rows):
 
 
 def test_lines_of_small_rows(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "SHARD", 2)
+    monkeypatch.setattr(line_dedup, "PROBES", 2)
     rows = [(3, "A shared line here\nown line number 3\nshort\n"), (1, " a SHARED line here\t\nshort\na shared line here"),
             (2, None), (2, ""), (None, "a shared line here\nonly for null"), (None, "only for null"), (7, "É shared line"),
             (8, "é shared line"), (9, "É shared line"), (9, "É shared line"), (3, "own line number 3")]
