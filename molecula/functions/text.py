@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A lane written as a whole number, after trimming.
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+\z"
 
 
 def trimmed(col: str | Column) -> Column:

@@ -171,7 +171,8 @@ def _eigen(group_keys: list[str], n_components: int):
 def principal_components(points: DataFrame, group_keys: list[str], cell_col: str,
                          n_components: int = N_COMPONENTS) -> DataFrame:
     """(group…, cell, pcs): each cell's coordinates on its group's top
-    principal components of `y`. Groups of fewer than 3 cells get none."""
+    principal components of `y`. Cells of groups of fewer than 3, which have
+    none, lie at 0."""
     cell = [*group_keys, cell_col]
     outer = F.flatten(F.transform("y", lambda a: F.transform("y", lambda b: a * b)))
     stats = (points.groupBy(*group_keys)
@@ -182,8 +183,9 @@ def principal_components(points: DataFrame, group_keys: list[str], cell_col: str
     keys = T.StructType([points.schema[k] for k in group_keys])
     eig = stats.mapInPandas(_eigen(group_keys, n_components), _eigen_schema(keys))
     centered = F.zip_with("y", "center", lambda a, b: a - b)
-    return (points.join(eig, group_keys)
-                  .select(*cell, F.transform("components", lambda c: _dot(centered, c)).alias("pcs")))
+    origin = F.array_repeat(F.lit(0.0), n_components)
+    return (points.join(eig, group_keys, "left")
+                  .select(*cell, F.coalesce(F.transform("components", lambda c: _dot(centered, c)), origin).alias("pcs")))
 
 
 def _assign(points: DataFrame, centers: DataFrame, group_keys: list[str],

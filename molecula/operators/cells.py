@@ -24,7 +24,7 @@ SAMPLE_KEYS = ["run_id", "sample"]
 EXPECTED_CELLS = 3000
 MITO_CHROM = "MT"
 # A barcode of exactly 16 bases.
-VALID_BARCODE = r"^[ACGT]{16}$"
+VALID_BARCODE = r"^[ACGT]{16}\z"
 
 
 def _mito_genes(genes: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ def validate_sheets(sheet: DataFrame, runs: DataFrame) -> DataFrame:
     flags = [
         ("null_lane", F.col("lane").isNull()),
         ("null_sample", F.col("sample").isNull()),
-        ("lane_not_number", F.col("lane").isNotNull() & ~F.col("_lane_t").rlike(r"^[0-9]{1,3}$")),
+        ("lane_not_number", F.col("lane").isNotNull() & ~F.col("_lane_t").rlike(r"^[0-9]{1,3}\z")),
         ("lane_space", F.col("lane") != F.col("_lane_t")),
         ("sample_space", F.col("sample") != trimmed("sample")),
         ("repeated_row", F.col("_dup_pos") > 1),

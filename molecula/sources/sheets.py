@@ -23,8 +23,6 @@ from molecula.sources.sinks import write_table
 # Header names of the columns the table keeps, and the required ones.
 SHEET_COLUMNS = {"Lane": "lane", "Sample": "sample", "Index": "sample_index"}
 REQUIRED_COLUMNS = ("Lane", "Sample")
-# Widest sheet read; cells beyond this column are not seen.
-MAX_COLUMNS = 64
 # A null marker that never occurs in a sheet, so empty fields stay strings.
 _NO_NULL = "\u0000"
 
@@ -34,17 +32,25 @@ def _normalized_path(col) -> F.Column:
     return F.regexp_replace(col, r"^file:/+", "/")
 
 
+def _scanned_path():
+    """Path of the file a row was read from. Spark gives it URL-encoded, except for `+`."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_sheet_files(spark: SparkSession, location) -> DataFrame:
     """(path, line, cells) for every parsed line of every CSV at `location`
     (a path, glob or list); `line` counts from 1 in file order."""
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
+    # No line has more cells than commas and one.
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    width = (spark.read.text(location).agg(F.max(commas)).first()[0] or 0) + 1
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     raw = (spark.read.schema(schema)
                 .option("header", False).option("multiLine", True)
                 .option("escape", '"').option("nullValue", _NO_NULL)
                 .option("mode", "PERMISSIVE")
                 .csv(location))
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
-    lines = raw.select(_normalized_path(F.col("_metadata.file_path")).alias("path"),
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    lines = raw.select(_normalized_path(_scanned_path()).alias("path"),
                        F.monotonically_increasing_id().alias("_seq"), cells.alias("cells"))
     in_file = Window.partitionBy("path").orderBy("_seq")
     return lines.select("path", F.row_number().over(in_file).alias("line"), "cells")

@@ -12,58 +12,21 @@ TABLE_NAMES = (
     "delivery_requests", "project_files",
 )
 
-# Inputs spread over at most this many files have their Parquet footers
-# checked; larger inputs are assumed to be laid out for parallel scans.
-_FOOTER_CHECK_MAX_FILES = 64
-
-
-def _row_groups(paths: list[str]) -> int | None:
-    """Total Parquet row groups of `paths`, or None when footers can't be read."""
-    try:
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-        total = 0
-        for p in paths:
-            fs, path = pafs.FileSystem.from_uri(p)
-            with fs.open_input_file(path) as f:
-                total += pq.ParquetFile(f).metadata.num_row_groups
-        return total
-    except Exception:
-        return None
-
-
-def spread_if_unsplittable(df: DataFrame) -> DataFrame:
-    """Round-robin repartition an input that Spark cannot scan in parallel.
-
-    A Parquet row group is never split, so a table written as a few files
-    with one row group each is read by a single task, and every narrow step
-    before the first shuffle runs there. When the input has fewer row groups
-    than the session's default parallelism it is spread over that many
-    partitions. Inputs of many files are left untouched, so large,
-    well-written tables never pay for an extra shuffle.
-    """
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files or len(files) > _FOOTER_CHECK_MAX_FILES:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    groups = _row_groups(files)
-    if groups is None or groups >= cores:
-        return df
-    return df.repartition(cores)
-
 
 class Tables:
     """Access to `<root>/<name>.parquet`, each table listed and opened once.
 
     Catalyst prunes columns and pushes filters into the scans, so operators
     select only what they use.
-    """
 
-    # Tables large enough that a single-task scan matters.
-    LARGE = ("seq_reads",)
+    Spark never splits a Parquet row group, so a table of one file with one
+    row group is read by one task. `spread` deals the rows of `spread_tables`
+    to so many partitions first, at the cost of a shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread: int | None = None,
+                 spread_tables: tuple[str, ...] = ("seq_reads",)):
+        self.spread, self.spread_tables = spread, spread_tables if spread else ()
         self.spark = spark
         self.root = root.rstrip("/")
         self._loaded: dict[str, DataFrame] = {}
@@ -74,9 +37,7 @@ class Tables:
     def load(self, name: str) -> DataFrame:
         if name not in self._loaded:
             df = self.spark.read.parquet(self.path(name))
-            if name in self.LARGE:
-                df = spread_if_unsplittable(df)
-            self._loaded[name] = df
+            self._loaded[name] = df.repartition(self.spread) if name in self.spread_tables else df
         return self._loaded[name]
 
     @property

@@ -53,8 +53,9 @@ def test_principal_components_match_dense_computation(spark):
     dims, n_comp, n_genes = 8, 3, 10
     _, pcs = analysis.analyze(df, GROUP, "barcode", n_genes=n_genes, dims=dims, n_components=n_comp)
     got = {(r.run_id, r.sample, r.barcode): np.array(r.pcs) for r in pcs.collect()}
-    # Sample B has two cells: too few for components.
-    assert not any(k[0] == 2 for k in got)
+    # Sample B has two cells: too few for components, so they lie at 0.
+    small = [got.pop(k) for k in list(got) if k[:2] != (1, "A")]
+    assert len(small) == 2 and not np.any(small)
 
     cells, genes, _, expr = _dense(rows, 1, "A")
     n = len(cells)
@@ -87,7 +88,7 @@ def test_kmeans_recovers_planted_programs(spark):
     assert all(len(s) == 1 for s in by_program.values())
     assert len(set().union(*by_program.values())) == 3
     assert {r.cluster for r in clusters} <= {1, 2, 3}
-    assert not any(r.sample == "B" for r in clusters)
+    assert [r.cluster for r in clusters if r.sample == "B"] == [1, 1]
 
 
 def test_marker_statistics_match_dense_welch_test(spark):
@@ -148,9 +149,7 @@ def test_jobs_on_tables_with_nulls_and_repeats(spark):
     t = Tables(spark, root)
     filtered = cells.filtered_matrix(t.seq_reads, t.sheet_rows)
     per_sample = filtered.select("run_id", "sample", "barcode").distinct()
-    sizes = per_sample.groupBy("run_id", "sample").count()
-    eligible = {(r.run_id, r.sample, r.barcode) for r in
-                per_sample.join(sizes.where("count >= 3"), ["run_id", "sample"]).collect()}
+    eligible = {(r.run_id, r.sample, r.barcode) for r in per_sample.collect()}
 
     clusters = catalog.cluster_cells(spark, root).collect()
     assert {(r.run_id, r.sample, r.barcode) for r in clusters} == eligible

@@ -23,11 +23,14 @@ def test_sheets_read_by_header_name(spark):
         (3, _write(folder, "c.csv", b'Lane,Index\n1,IX\n')),
         (4, _write(folder, "d.csv", b'')),
         (5, _write(folder, "e.csv", b'Sample,Lane\n')),
+        (6, _write(folder, "my sheet+50%.csv", b','.join([b'x'] * 70) + b',Lane,Sample\n' + b','.join([b'v'] * 70) + b',4, W \n')),
     ]
     mapping = spark.createDataFrame(files, "run_id bigint, sheet_path string")
     rows, quarantine = read_sheets(spark, os.path.join(folder, "*.csv"), mapping)
     got = sorted((r.run_id, r.row_no, r.lane, r.sample, r.sample_index,
                   tuple((e.name, e.value) for e in r.extras)) for r in rows.collect())
+    wide = got.pop()
+    assert wide[:5] == (6, 1, "4", " W ", None) and len(wide[5]) == 70
     assert got == [
         (1, 1, "2", "S1", "IX1", ()),
         (1, 2, "1", "S,2", "IX2", ()),
