@@ -154,11 +154,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: f
 
     Texts are read twice, to prove the cutoffs and to apply them, and not moved.
     """
+    # `inline` keeps Spark from moving filters below the counts, which would count every text once per condition.
     stats = docs.select(F.col("doc_id").cast("long"), F.col(stratum).cast("string").alias("stratum"),
-                        text_stats(F.col("text")).alias("stats")).select("doc_id", "stratum", "stats.*")
+                        F.inline(F.array(text_stats(F.col("text")))))
     maps = materialize(_cutoff_maps(prove_cutoffs(stats, labels, risk)))
     row = docs.select(F.struct("*").alias("row"))
     judged = (row.select("row", F.col(f"row.`{stratum}`").cast("string").alias("stratum"),
-                         text_stats(F.col("row.text")).alias("stats")).select("row", "stratum", "stats.*")
+                         F.inline(F.array(text_stats(F.col("row.text")))))
               .join(maps.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left"))
     return judged.where(~base_failed() & ~_rejected(F.col("cutoffs"))).select("row.*")
