@@ -26,6 +26,8 @@ from molecula.llm.spans import SpanHasher, mixed, text_windows
 from molecula.operators.reuse import materialize
 
 RETAINED = 48
+# How many standard deviations below the limit an estimate may lie for a pair to be compared in full.
+DEVIATIONS = 4
 WINDOW = 1 << 21
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -141,24 +143,27 @@ def _linked(sets: DataFrame, full: DataFrame, lists: DataFrame, least: float) ->
     They take only lists and pairs that are not connected yet.
     """
     large = lists.where("n > 3")
-    turn, links = 0, materialize(_confirmed(_estimated(_candidates(lists, 0), sets, least, 4), full, least))
+    turn, links = 0, materialize(_confirmed(_estimated(_candidates(lists, 0), sets, least), full, least))
     groups = components(links)
     while True:
         turn += 1
         large = materialize(_open_lists(large, groups))
-        new = materialize(_confirmed(_estimated(_apart(_candidates(large, turn), groups), sets, least, 2), full, least))
+        new = materialize(_confirmed(_estimated(_apart(_candidates(large, turn), groups), sets, least), full, least))
         if new.isEmpty():
             return groups
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)
         groups = components(links)
 
 
-def _estimated(pairs: DataFrame, sets: DataFrame, least: float, deviations: float) -> DataFrame:
-    """Pairs whose union sketch estimates a similarity of `least`, or up to so many standard deviations less."""
+def _estimated(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs whose union sketch estimates a similarity of `least`, or up to `DEVIATIONS` less.
+
+    A pair's estimate is the same in every turn, so one that is dropped here is never compared.
+    """
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
     both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)) / F.size(union)
-    margin = deviations * (least * (1 - least) / RETAINED) ** 0.5
+    margin = DEVIATIONS * (least * (1 - least) / RETAINED) ** 0.5
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
             .withColumn("estimate", both).where(F.col("estimate") >= least - margin)

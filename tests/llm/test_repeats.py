@@ -111,6 +111,18 @@ def test_near_copies_of_small_rows(spark):
     assert near_dedup.group_near_copies(docs.limit(0)).collect() == []
 
 
+def test_near_copies_with_one_link_to_a_large_group(spark):
+    first = [f"w{i}" for i in range(404)]
+    changed = lambda places, name: " ".join(f"{name}{i}" if i in places else w for i, w in enumerate(first))
+    texts = [" ".join(first), *(changed({6 + 5 * k}, f"copy{k}x") for k in range(78))]
+    # Similar to the first text alone, by 0.802; these seeds give sketches that estimate 0.58 to 0.67.
+    for seed in (1777, 1223, 2249, 1267, 1918):
+        texts.append(changed({3, *(10 + 5 * p for p in random.Random(seed).sample(range(77), 8))}, f"far{seed}x"))
+    rows = list(enumerate(texts))
+    got = near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r[0], r[1], r[2]) for r in got), key=repr) == plain_groups(rows, 5, 80)
+
+
 def test_near_copies_of_tables(spark):
     rows = [tuple(r) for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text").collect()]
     got = queries.near_copies(spark, data_dir("sf0.01")).collect()
