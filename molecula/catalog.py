@@ -363,18 +363,18 @@ def ingest_reads(spark, root) -> DataFrame:
 
 def streaming_demux_counts(spark, root) -> DataFrame:
     t = _t(spark, root)
-    schema = t.seq_reads.schema
-    return streaming_demux_counts_job(spark, t.root, schema, t.sheet_rows,
+    folder, name_glob = t.stream_source("seq_reads")
+    return streaming_demux_counts_job(spark, folder, t.seq_reads.schema, t.sheet_rows,
                                       work_dir(spark, "streaming_demux_counts", PLAN_VERSION, input_key(root)),
-                                      name_glob="seq_reads.parquet")
+                                      name_glob=name_glob)
 
 
 def incremental_count_matrix(spark, root) -> DataFrame:
     t = _t(spark, root)
-    schema = t.seq_reads.schema
-    return incremental_count_matrix_job(spark, t.root, schema, t.sheet_rows,
+    folder, name_glob = t.stream_source("seq_reads")
+    return incremental_count_matrix_job(spark, folder, t.seq_reads.schema, t.sheet_rows,
                                         work_dir(spark, "incremental_count_matrix", PLAN_VERSION, input_key(root)),
-                                        name_glob="seq_reads.parquet")
+                                        name_glob=name_glob)
 
 
 # Sequencing error correction

@@ -40,6 +40,17 @@ class Tables:
             self._loaded[name] = df.repartition(self.spread) if name in self.spread_tables else df
         return self._loaded[name]
 
+    def stream_source(self, name: str) -> tuple[str, str | None]:
+        """Folder and file-name glob by which a stream finds all files of a table.
+
+        A table is a folder of part files or a single file. Streams take only
+        folders, so a single file is found by its name in the root.
+        """
+        path = self.path(name)
+        files = self.spark.read.parquet(path).inputFiles()
+        single = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+        return (self.root, posixpath.basename(path)) if single else (path, None)
+
     @property
     def seq_runs(self) -> DataFrame:
         return self.load("seq_runs")

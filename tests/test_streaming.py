@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from molecula import catalog
 from molecula.operators.matrix import count_matrix
 from molecula.streaming.counts import incremental_count_matrix_job, streaming_demux_counts_job
 from molecula.functions.timeparts import utc_hour
@@ -47,3 +50,21 @@ def test_streams_catch_up_and_resume_without_doubling(spark):
     # after a stop: the last third arrives, with more repeats; counts must not double
     _arrive(reads, incoming, "b3", reads.where(bucket == 2).unionByName(reads.where(bucket == 1).limit(80)))
     check(reads)
+
+
+@pytest.mark.parametrize("layout", ["one file", "part files", "partitions"])
+def test_streams_read_the_whole_table_in_any_layout(spark, layout):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tables-")
+    reads = spark.read.parquet(os.path.join(source, "seq_reads.parquet"))
+    sheet = spark.read.parquet(os.path.join(source, "sheet_rows.parquet"))
+    sheet.write.parquet(os.path.join(root, "sheet_rows.parquet"))
+    table = os.path.join(root, "seq_reads.parquet")
+    if layout == "one file":
+        shutil.copyfile(os.path.join(source, "seq_reads.parquet"), table)
+    elif layout == "part files":
+        reads.repartition(3).write.parquet(table)
+    else:
+        reads.withColumn("part", F.abs(F.hash("read_id")) % 2).coalesce(1).write.partitionBy("part").parquet(table)
+    assert_same_rows(catalog.incremental_count_matrix(spark, root).collect(), count_matrix(reads, sheet).collect())
+    counted = catalog.streaming_demux_counts(spark, root).agg(F.sum("reads")).first()[0]
+    assert counted == demultiplex(reads, sheet).count()
