@@ -40,9 +40,11 @@ def _scanned_path():
 def read_sheet_files(spark: SparkSession, location) -> DataFrame:
     """(path, line, cells) for every parsed line of every CSV at `location`
     (a path, glob or list); `line` counts from 1 in file order."""
-    # No line has more cells than commas and one.
-    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-    width = (spark.read.text(location).agg(F.max(commas)).first()[0] or 0) + 1
+    # No record has more cells than commas and one. Without its quoted cells, which may hold line breaks, it is one line.
+    unquoted = F.regexp_replace("value", r'(^|[,\r\n])"(?:[^"]++|"")*+"', "$1")
+    commas = F.transform(F.split(F.concat_ws("\n", "value", unquoted), r"[\r\n]"),
+                         lambda line: F.length(line) - F.length(F.replace(line, F.lit(","))))
+    width = (spark.read.text(location, wholetext=True).agg(F.max(F.array_max(commas))).first()[0] or 0) + 1
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     raw = (spark.read.schema(schema)
                 .option("header", False).option("multiLine", True)

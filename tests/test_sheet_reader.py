@@ -40,3 +40,11 @@ def test_sheets_read_by_header_name(spark):
     ]
     reasons = sorted((r.run_id, r.reason) for r in quarantine.collect())
     assert reasons == [(3, "missing_column:Sample"), (4, "no_lines")]
+
+
+def test_widest_record_has_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    path = _write(folder, "a.csv", b'Index,"Long\nname ""x""",Lane,Sample\nIX1,"v\r\nw",1,S1\n')
+    rows, quarantine = read_sheets(spark, path, spark.createDataFrame([(1, path)], "run_id bigint, sheet_path string"))
+    assert [(r.lane, r.sample, r.sample_index, len(r.extras)) for r in rows.collect()] == [("1", "S1", "IX1", 1)]
+    assert quarantine.isEmpty()
