@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.llm import byte_bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules, recount, repeated_text, rule_ensemble, secrets
+from molecula.llm import byte_bpe, exact_dedup, line_dedup, near_dedup, neighbours, packing, quality_rules, recount, repeated_text, rule_ensemble, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur earlier, as a digest."""
     return repeated_text.remove_repeated_text(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
