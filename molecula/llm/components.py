@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molecula.operators.reuse import materialize
+from molecula.operators.reuse import discard, materialize
 
 
 def _state(links: DataFrame) -> tuple:
@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
         least = up.groupBy("high").agg(F.min("low").alias("least"))
         down = (up.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
                 .unionByName(least.withColumnRenamed("least", "low")))
-        links = materialize(down.distinct())
+        used, links = links, materialize(down.distinct())
+        discard(used)
         before, state = state, _state(links)
         if before == state:
             break

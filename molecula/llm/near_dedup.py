@@ -3,7 +3,9 @@
 One hash function orders the word shingles of all documents, and a document's
 sketch keeps its k smallest values. Documents that share retained values meet
 in inverted lists; the sketch of their union estimates their similarity, and
-exact Jaccard similarity on the full shingle sets confirms it.
+exact Jaccard similarity on the full shingle sets confirms it. Documents that
+share a list are compared inside tasks, a bounded number at a time, which give
+back a link per document instead of pairs.
 
 Lists are keyed by three values that follow each other in a sketch. Unrelated
 documents that share a frequent phrase share one value, rarely three in a row,
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 
 from molecula.llm.components import components
 from molecula.llm.spans import SpanHasher, mixed, text_windows
-from molecula.operators.reuse import materialize
+from molecula.operators.reuse import discard, materialize
 
 RETAINED = 48
 # How many standard deviations below the limit an estimate may lie for a pair to be compared in full.
 DEVIATIONS = 4
 WINDOW = 1 << 21
+# Most sets and shingles that are compared with each other in one go, and the size of the matrices for it.
+MEMBERS = 2048
+SHINGLES = 1 << 21
+CELLS = 1 << 22
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -82,16 +88,6 @@ def _sketches(width: int):
     return sketch
 
 
-def _sets(width: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 512):
-                found = list(shingle_sets(batch["text"].slice(k, 512), width))
-                nodes = [int.from_bytes(hashlib.blake2b(v.tobytes(), digest_size=8).digest(), "little", signed=True) for v in found]
-                yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
-    return sets
-
-
 def _keys(sketch: Column, size: Column) -> Column:
     """Keys of the inverted lists: three retained values in a row, for tiny sets also two."""
     row = lambda n: F.when(F.size(sketch) >= n, F.transform(
@@ -106,91 +102,153 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
     return lists.join(lists.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
 
 
-def _candidates(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of sets to compare: in every list, all members with two leaders.
+def _buckets(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets that meet: leader, node and part, for every leader of a list all sets on its lists.
 
-    The leaders are the ends of the list in an order that differs from list to
-    list and turn to turn. Lists of two or three so give all their pairs, and
-    a member of a large group meets others in every list it is on.
+    One order of all sets gives every list its leader, so the lists of a group
+    mostly have the same few leaders, and a set is in few buckets. Sets that
+    share a list always share a bucket. A bucket of more than `MEMBERS` sets or
+    `SHINGLES` shingles is dealt to parts, its leader to all of them.
     """
-    order = F.xxhash64("key", F.lit(turn))
-    leaders = lists.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(order)).alias("first"),
-                                       F.max(F.col("node").bitwiseXOR(order)).alias("last"))
-    leaders = leaders.select("key", F.array(*(F.col(x).bitwiseXOR(order) for x in ("first", "last"))).alias("leaders"))
-    return (lists.join(leaders, "key").select("node", F.explode("leaders").alias("leader")).where("node != leader")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    leaders = lists.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("leader"))
+    members = lists.join(leaders, "key").select("leader", "node").distinct().join(sets.select("node", "n_shingles"), "node")
+    parts = members.groupBy("leader").agg(_parts().alias("parts"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), "parts"))
+    return members.join(parts, "leader").select(
+        "leader", "node", "n_shingles", "parts", F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own)).alias("part"))
 
 
-def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists whose members `groups` does not connect yet."""
-    members = lists.select("key", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    open_ = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    return members.join(open_, "key").select("key", "node")
+def _parts() -> Column:
+    """How many parts a group of sets needs."""
+    return F.greatest(F.ceil(F.count("*") / MEMBERS), F.ceil(F.sum("n_shingles") / SHINGLES))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that `groups` does not connect yet."""
-    side = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
-    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+def _left_over(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of buckets in several parts, what their parts have not compared: leader, node and part.
 
-
-def _linked(sets: DataFrame, full: DataFrame, lists: DataFrame, least: float) -> DataFrame:
-    """Components of similar sets: compares in turns, until a turn links nothing new.
-
-    Lists of two or three are done after the first turn. Later turns look for
-    members of large groups whose few partners were not among the leaders.
-    They take only lists and pairs that are not connected yet.
+    Sets outside of a bucket's largest group meet all of its sets, part by part.
     """
-    large = lists.where("n > 3")
-    turn, links = 0, materialize(_confirmed(_estimated(_candidates(lists, 0), sets, least), full, least))
-    groups = components(links)
-    while True:
-        turn += 1
-        large = materialize(_open_lists(large, groups))
-        new = materialize(_confirmed(_estimated(_apart(_candidates(large, turn), groups), sets, least), full, least))
-        if new.isEmpty():
-            return groups
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new)
-        groups = components(links)
-
-
-def _estimated(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    members = (buckets.where("parts > 1").select("leader", "node", "n_shingles").distinct().join(groups, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    largest = members.groupBy("leader", "component").agg(F.count("*").alias("n")).groupBy("leader").agg(F.max_by("component", "n").alias("largest"))
+    members = members.join(largest, "leader").withColumn("rest", F.col("component") != F.col("largest"))
+    columns = members.groupBy("leader").agg(_parts().alias("columns"))
+    rows = members.where("rest").groupBy("leader").agg(_parts().alias("rows"))
+    members = members.join(rows.join(columns, "leader"), "leader")
+    cell = lambda row, column: F.transform(row, lambda r: F.transform(column, lambda c: r * F.col("columns") + c))
+    all_ = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), n))
+    cells = F.concat(F.flatten(cell(all_("rows"), own("columns"))),
+                     F.when(F.col("rest"), F.flatten(cell(own("rows"), all_("columns")))).otherwise(F.array().cast("array<bigint>")))
+    return members.select("leader", "node", F.explode(F.array_distinct(cells)).alias("part"))
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts > 1
+    column, owner = (np.cumsum(several) - 1)[place[several[place]]], owner[several[place]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total, width = np.zeros((len(sets), len(sets))), max(256, CELLS // len(sets))
+    for start in range(0, int(several.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), min(width, int(several.sum()) - start)), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        total += held @ held.T
+    return total
+
+
+def _may_be_similar(sets: list[np.ndarray], sizes: np.ndarray, least: float) -> np.ndarray:
     """Pairs whose union sketch estimates a similarity of `least`, or up to `DEVIATIONS` less.
 
-    A pair's estimate is the same in every turn, so one that is dropped here is never compared.
+    The union sketch of two sets reaches up to where the first of their own sketches ends.
     """
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
-    both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)) / F.size(union)
+    sketches = [s[:RETAINED] for s in sets]
+    ends = np.array([s[RETAINED - 1] if len(s) > RETAINED else np.iinfo(np.int64).max for s in sets])
+    reached = np.array([np.searchsorted(s, ends, side="right") for s in sketches])
+    shared = _overlaps(sketches)
     margin = DEVIATIONS * (least * (1 - least) / RETAINED) ** 0.5
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
-            .withColumn("estimate", both).where(F.col("estimate") >= least - margin)
-            .select("a", "b", "n_a", "n_b", "estimate"))
+    return ((shared >= (least - margin) * (reached + reached.T - shared))
+            & (np.minimum.outer(sizes, sizes) >= least * np.maximum.outer(sizes, sizes)))
+
+
+def linked_to(sets: list[np.ndarray], least: float) -> np.ndarray:
+    """For each set, the first set that it reaches over links of a Jaccard similarity of `least`, in exact hundredths."""
+    sizes, first = np.array([len(s) for s in sets]), np.arange(len(sets))
+    near = _may_be_similar(sets, sizes, least)
+    near[first, first] = False
+    some = np.flatnonzero(near.any(axis=1))
+    if not len(some):
+        return first
+    shared, own = _overlaps([sets[k] for k in some]), sizes[some]
+    similar = near[np.ix_(some, some)] & (100 * shared >= round(100 * least) * (own[:, None] + own - shared))
+    group = np.arange(len(some))
+    while True:
+        new = np.minimum(group, np.where(similar, group, len(some)).min(axis=1))
+        new = new[new]
+        if (new == group).all():
+            first[some] = some[group]
+            return first
+        group = new
+
 
+def _links(width: int, least: float):
+    """Compares the sets of each bucket, whose texts follow each other, and links each to the first of its group."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, members, links = None, {}, []
 
-def _confirmed(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
-    """Pairs whose full sets have a Jaccard similarity of `least`, as exact hundredths."""
-    side = lambda x: full.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= round(100 * least) * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+        def compare() -> None:
+            nodes, first = list(members), linked_to(list(members.values()), least) if len(members) > 1 else []
+            links.extend((nodes[k], nodes[to]) for k, to in enumerate(first) if k != to)
+
+        for batch in batches:
+            for k in range(0, batch.num_rows, 512):
+                part = batch.slice(k, 512)
+                keys = zip(part["leader"].to_pylist(), part["part"].to_pylist())
+                for key, node, values in zip(keys, part["node"].to_pylist(), shingle_sets(part["text"], width)):
+                    if key != bucket:
+                        compare()
+                        bucket, members = key, {}
+                    members[node] = values
+            yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+            links = []
+        compare()
+        yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return link
+
+
+def _linked(sets: DataFrame, texts: DataFrame, lists: DataFrame, width: int, least: float) -> DataFrame:
+    """Components of similar sets: every two sets that share a list are compared, or known to be in one component."""
+    def links(buckets: DataFrame) -> DataFrame:
+        return (buckets.select("leader", "part", "node").join(texts, "node").repartition("leader", "part")
+                .sortWithinPartitions("leader", "part").select("leader", "part", "node", "text")
+                .mapInArrow(_links(width, least), "a long, b long"))
+
+    buckets = materialize(_buckets(lists, sets))
+    found = materialize(links(buckets))
+    groups = components(found)
+    rest = materialize(_left_over(buckets, groups))
+    if not rest.isEmpty():
+        groups = components(found.unionByName(links(rest)))
+    discard(buckets, found, rest)
+    return groups
 
 
 def _grouped(docs: DataFrame, width: int, least: float) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     sketched = materialize(docs.mapInArrow(
         _sketches(width), "doc_id long, text_hash long, node long, n_shingles long, sketch array<long>"))
-    sets = materialize(sketched.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id")))
+    sets = sketched.where("node is not null").groupBy("node").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_hash")).alias("source"))
     lists = materialize(_shared_lists(sets))
-    used = lists.select("node").distinct()
-    sources = sets.join(used, "node", "left_semi").select(F.col("doc_id").alias("source")).distinct()
-    full = materialize(docs.join(sources, F.col("doc_id").eqNullSafe(F.col("source")), "left_semi").select("text")
-                       .mapInArrow(_sets(width), "node long, shingles array<long>")
-                       .join(used, "node", "left_semi").dropDuplicates(["node"]))
-    groups = _linked(sets, full, lists, least)
+    used = materialize(sets.join(lists.select("node").distinct(), "node", "left_semi").select("node", "n_shingles", "source"))
+    source = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_hash") == F.col("source.text_hash"))
+    texts = materialize(docs.join(used, source).groupBy("node").agg(F.first("text").alias("text")))
+    groups = _linked(used, texts, lists, width, least)
+    discard(lists, used, texts)
     rows = (sketched.drop("sketch").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))

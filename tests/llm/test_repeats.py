@@ -123,6 +123,26 @@ def test_near_copies_with_one_link_to_a_large_group(spark):
     assert sorted(((r[0], r[1], r[2]) for r in got), key=repr) == plain_groups(rows, 5, 80)
 
 
+@pytest.mark.parametrize("members", [2048, 300])
+def test_large_group_of_near_copies(spark, monkeypatch, members):
+    monkeypatch.setattr(near_dedup, "MEMBERS", members)
+    rnd = random.Random(members)
+    first, n = [f"w{i}" for i in range(120)], 2500
+    # From nearly equal texts to such that are similar to a few others or to none.
+    texts = [[f"new{rnd.randrange(10 ** 6)}" if rnd.random() < changed else w for w in first] for changed in (rnd.random() ** 2 * .25 for _ in range(n))]
+    got = near_dedup.group_near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 2).collect()
+    sets, number = [set(zip(t, t[1:])) for t in texts], {}
+    held = np.zeros((n, sum(map(len, sets))), np.float32)
+    for i, own in enumerate(sets):
+        held[i, [number.setdefault(s, len(number)) for s in own]] = 1
+    shared, sizes = held[:, :len(number)] @ held[:, :len(number)].T, held.sum(axis=1)
+    similar, group = 100 * shared >= 80 * (sizes[:, None] + sizes - shared), np.arange(n)
+    while (new := np.where(similar, group, n).min(axis=1)).tolist() != group.tolist():
+        group = new
+    assert 100 < len(set(group.tolist())) < 1500
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group.tolist()))
+
+
 def test_near_copies_of_tables(spark):
     rows = [tuple(r) for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text").collect()]
     got = queries.near_copies(spark, data_dir("sf0.01")).collect()
