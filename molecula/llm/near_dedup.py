@@ -103,7 +103,7 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
 
 
 def _buckets(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets that meet: leader, node and part, for every leader of a list all sets on its lists.
+    """Sets that meet: leader, part and `sets`' columns, for every leader of a list all sets on its lists.
 
     One order of all sets gives every list its leader, so the lists of a group
     mostly have the same few leaders, and a set is in few buckets. Sets that
@@ -111,12 +111,12 @@ def _buckets(lists: DataFrame, sets: DataFrame) -> DataFrame:
     `SHINGLES` shingles is dealt to parts, its leader to all of them.
     """
     leaders = lists.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("leader"))
-    members = lists.join(leaders, "key").select("leader", "node").distinct().join(sets.select("node", "n_shingles"), "node")
+    members = lists.join(leaders, "key").select("leader", "node").distinct().join(sets, "node")
     parts = members.groupBy("leader").agg(_parts().alias("parts"))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     own = F.array(F.pmod(F.xxhash64("node"), "parts"))
     return members.join(parts, "leader").select(
-        "leader", "node", "n_shingles", "parts", F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own)).alias("part"))
+        "leader", *sets.columns, "parts", F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own)).alias("part"))
 
 
 def _parts() -> Column:
@@ -125,11 +125,11 @@ def _parts() -> Column:
 
 
 def _left_over(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of buckets in several parts, what their parts have not compared: leader, node and part.
+    """Of buckets in several parts, what their parts have not compared.
 
     Sets outside of a bucket's largest group meet all of its sets, part by part.
     """
-    members = (buckets.where("parts > 1").select("leader", "node", "n_shingles").distinct().join(groups, "node", "left")
+    members = (buckets.where("parts > 1").drop("part").distinct().join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     largest = members.groupBy("leader", "component").agg(F.count("*").alias("n")).groupBy("leader").agg(F.max_by("component", "n").alias("largest"))
     members = members.join(largest, "leader").withColumn("rest", F.col("component") != F.col("largest"))
@@ -141,7 +141,7 @@ def _left_over(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     own = lambda n: F.array(F.pmod(F.xxhash64("node"), n))
     cells = F.concat(F.flatten(cell(all_("rows"), own("columns"))),
                      F.when(F.col("rest"), F.flatten(cell(own("rows"), all_("columns")))).otherwise(F.array().cast("array<bigint>")))
-    return members.select("leader", "node", F.explode(F.array_distinct(cells)).alias("part"))
+    return members.select("leader", "node", "source", F.explode(F.array_distinct(cells)).alias("part"))
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -220,11 +220,12 @@ def _links(width: int, least: float):
     return link
 
 
-def _linked(sets: DataFrame, texts: DataFrame, lists: DataFrame, width: int, least: float) -> DataFrame:
+def _linked(sets: DataFrame, docs: DataFrame, lists: DataFrame, width: int, least: float) -> DataFrame:
     """Components of similar sets: every two sets that share a list are compared, or known to be in one component."""
     def links(buckets: DataFrame) -> DataFrame:
-        return (buckets.select("leader", "part", "node").join(texts, "node").repartition("leader", "part")
-                .sortWithinPartitions("leader", "part").select("leader", "part", "node", "text")
+        source = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_hash") == F.col("source.text_hash"))
+        return (docs.join(buckets.select("leader", "part", "node", "source"), source).select("leader", "part", "node", "text")
+                .repartition("leader", "part").sortWithinPartitions("leader", "part")
                 .mapInArrow(_links(width, least), "a long, b long"))
 
     buckets = materialize(_buckets(lists, sets))
@@ -245,10 +246,8 @@ def _grouped(docs: DataFrame, width: int, least: float) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_hash")).alias("source"))
     lists = materialize(_shared_lists(sets))
     used = materialize(sets.join(lists.select("node").distinct(), "node", "left_semi").select("node", "n_shingles", "source"))
-    source = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_hash") == F.col("source.text_hash"))
-    texts = materialize(docs.join(used, source).groupBy("node").agg(F.first("text").alias("text")))
-    groups = _linked(used, texts, lists, width, least)
-    discard(lists, used, texts)
+    groups = _linked(used, docs, lists, width, least)
+    discard(lists, used)
     rows = (sketched.drop("sketch").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
