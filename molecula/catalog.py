@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.operators import analysis, approx, cells, delivery, demux, files, matrix, runs, sheets
+from molecula.operators import analysis, approx, cells, correction, delivery, demux, files, matrix, runs, sheets
 from molecula.plans.deliver import run_deliver_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.process import run_process_job
@@ -380,12 +380,25 @@ def incremental_count_matrix(spark, root) -> DataFrame:
 # Sequencing error correction
 
 def barcode_correction(spark, root) -> DataFrame:
-    from molecula.operators.correction import barcode_correction as correct
     t = _t(spark, root)
-    return correct(t.seq_reads, t.sheet_rows)
+    return correction.barcode_correction(t.seq_reads, t.sheet_rows)
+
+
+def corrected_barcodes(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return correction.corrected_barcodes(t.seq_reads, t.sheet_rows)
 
 
 def umi_correction(spark, root) -> DataFrame:
-    from molecula.operators.correction import umi_correction as correct
     t = _t(spark, root)
-    return correct(t.seq_reads, t.sheet_rows)
+    return correction.umi_correction(t.seq_reads, t.sheet_rows)
+
+
+def merged_umis(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return correction.merged_umis(t.seq_reads, t.sheet_rows)
+
+
+def corrected_matrix(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return correction.corrected_matrix(t.seq_reads, t.sheet_rows)

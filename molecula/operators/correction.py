@@ -11,10 +11,13 @@ sequence length only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from molecula.operators.components import components
 from molecula.operators.demux import assigned_reads
+from molecula.operators.matrix import MATRIX_KEYS
+from molecula.operators.reuse import discard, materialize
 
 _MASK = "\u0000"
 
@@ -29,6 +32,14 @@ def _masked(seq: str) -> tuple[F.Column, F.Column]:
     return masked
 
 
+def _neighbour_groups(items: DataFrame, keys: list[str], seq: str, weight: str) -> DataFrame:
+    """(keys…, members): the sequences that differ in one same position, as structs of weight and sequence."""
+    expanded = items.select(*keys, F.explode(_masked(seq)).alias("_m"), F.struct(weight, seq).alias("_own"))
+    return (expanded.groupBy(*keys, F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
+                    .agg(F.collect_list("_own").alias("members"))
+                    .where(F.size("members") > 1))
+
+
 def _neighbour_parent(items: DataFrame, keys: list[str], seq: str, weight: str, accept) -> DataFrame:
     """For each item, the heaviest one-substitution neighbour that `accept`s it.
 
@@ -37,17 +48,9 @@ def _neighbour_parent(items: DataFrame, keys: list[str], seq: str, weight: str,
     qualifies. Ties in weight go to the larger sequence, so two equal
     neighbours never adopt each other.
     """
-    expanded = items.select(*keys, F.explode(_masked(seq)).alias("_m"), F.struct(weight, seq).alias("_own"))
-    # A masked group holds one sequence per symbol at the masked position
-    # (at most five for ACGTN), so collecting its members is bounded; each
-    # member's candidate parent is the group's heaviest other member, found
-    # without joining the expanded rows back to the group.
-    groups = (expanded.groupBy(*keys, F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
-                      .agg(F.collect_list("_own").alias("_members"))
-                      .where(F.size("_members") > 1))
-    linked = (groups.select(*keys, F.array_max("_members").alias("_best"),
-                            F.explode("_members").alias("_own"))
-                    .where(F.col(f"_best.{seq}") != F.col(f"_own.{seq}")))
+    linked = (_neighbour_groups(items, keys, seq, weight)
+              .select(*keys, F.array_max("members").alias("_best"), F.explode("members").alias("_own"))
+              .where(F.col(f"_best.{seq}") != F.col(f"_own.{seq}")))
     ok = accept(F.col(f"_best.{weight}"), F.col(f"_own.{weight}"))
     candidates = (linked.where(ok)
                   .groupBy(*keys, F.col(f"_own.{seq}").alias(seq))
@@ -58,32 +61,125 @@ def _neighbour_parent(items: DataFrame, keys: list[str], seq: str, weight: str,
                          F.col(f"_p.{weight}").alias("parent_weight")))
 
 
-# A barcode is moved to a neighbour holding at least this many times its
-# reads and at least MIN_TARGET_READS reads.
+# A barcode is moved to a neighbour holding at least this many times its reads.
 BARCODE_RATIO = 10
-MIN_TARGET_READS = 10
+BARCODE_KEYS = ["run_id", "sample", "barcode"]
+
 
+def reads_per_umi(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Distinct reads per run, sample, barcode, gene (null: none) and UMI."""
+    return (assigned_reads(reads, sheet).select("run_id", "read_id", "sample", "barcode", "gene_id", "umi")
+            .dropDuplicates(["run_id", "read_id"])
+            .groupBy(*MATRIX_KEYS, "umi").agg(F.count(F.lit(1)).alias("reads")))
 
-def barcode_correction(reads: DataFrame, sheet: DataFrame, ratio: int = BARCODE_RATIO,
-                       min_target: int = MIN_TARGET_READS) -> DataFrame:
-    """Per (run, sample, barcode): the barcode its reads belong to.
 
-    A barcode one substitution away from a well-supported barcode of the
-    same sample (at least `min_target` reads and `ratio` times as many) is
-    taken as a sequencing error of it and moved there. Barcodes with an N
-    are neighbours of the base calls at that position. Columns: run_id,
-    sample, barcode, reads, corrected_barcode, corrected.
+def _moving(supporters: DataFrame) -> DataFrame:
+    """(run_id, sample, barcode, moves) for all barcodes with supporters.
+
+    A barcode moves if one of its supporters stays, and stays if all of them
+    move. A supporter has many times the reads, so barcodes settle from the
+    heaviest down: the number of passes grows with the logarithm of the reads.
+    """
+    state = materialize(supporters.select(*BARCODE_KEYS, F.lit(None).cast("boolean").alias("moves")).distinct())
+    while not state.where("moves is null").isEmpty():
+        above = state.select("run_id", "sample", F.col("barcode").alias("supporter"), F.lit(True).alias("supported"), "moves")
+        moved = F.when(F.col("supported"), F.col("moves")).otherwise(F.lit(False))
+        settled = (supporters.join(above, ["run_id", "sample", "supporter"], "left").groupBy(*BARCODE_KEYS)
+                   .agg(F.when(F.count_if(~moved) > 0, F.lit(True)).when(F.count_if(moved) == F.count("*"), F.lit(False)).alias("moves")))
+        before, state = state, materialize(settled)
+        discard(before)
+    return state
+
+
+def correct_barcodes(support: DataFrame, ratio: int = BARCODE_RATIO) -> DataFrame:
+    """The barcode that each barcode belongs to, none of which moves itself.
+
+    support: run_id, sample, barcode, reads. A supporter of a barcode is one
+    of the same sample and length that differs in one position and has
+    `ratio` times its reads or more. A barcode moves to the supporter with the
+    most reads among those that stay (ties: the smallest); without any it
+    stays. Returns the columns of `support` and corrected_barcode.
     """
     keys = ["run_id", "sample"]
-    support = (assigned_reads(reads, sheet)
-               .select(*keys, "barcode", "read_id").distinct()
-               .groupBy(*keys, "barcode").agg(F.count(F.lit(1)).alias("reads")))
-    linked = _neighbour_parent(
-        support, keys, "barcode", "reads",
-        lambda parent, own: (parent >= F.lit(min_target)) & (parent >= own * ratio))
-    return linked.select(*keys, "barcode", "reads",
-                         F.coalesce("parent", "barcode").alias("corrected_barcode"),
-                         F.col("parent").isNotNull().alias("corrected"))
+    lighter = lambda own: lambda m: m["reads"] >= ratio * own["reads"]
+    found = (_neighbour_groups(support, keys, "barcode", "reads")
+             .select(*keys, F.explode(F.transform("members", lambda own: F.struct(
+                 own["barcode"].alias("barcode"), F.filter("members", lighter(own)).alias("above")))).alias("own"), "members")
+             .select(*keys, "own.barcode", F.explode("own.above").alias("above"))
+             .select(*keys, "barcode", F.col("above.barcode").alias("supporter"), F.col("above.reads").alias("supporter_reads")))
+    supporters = materialize(found)
+    moving = _moving(supporters).where("moves").select(*keys, F.col("barcode").alias("supporter"))
+    targets = (supporters.join(moving, [*keys, "supporter"], "left_anti").groupBy(*BARCODE_KEYS)
+               .agg(F.min(F.struct(-F.col("supporter_reads"), "supporter"))["supporter"].alias("target")))
+    return support.join(targets, BARCODE_KEYS, "left").select(
+        *BARCODE_KEYS, "reads", F.coalesce("target", "barcode").alias("corrected_barcode"))
+
+
+def _barcode_support(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    return materialize(assigned_reads(reads, sheet).select(*BARCODE_KEYS, "read_id").distinct()
+                       .groupBy(*BARCODE_KEYS).agg(F.count(F.lit(1)).alias("reads")))
+
+
+def corrected_barcodes(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    """`correct_barcodes` for every barcode with an assigned read, mapped to a gene or not."""
+    return correct_barcodes(_barcode_support(reads, sheet))
+
+
+def barcode_correction(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    """As `corrected_barcodes`, with a column `corrected` that tells which barcodes moved."""
+    return corrected_barcodes(reads, sheet).withColumn("corrected", F.col("barcode") != F.col("corrected_barcode"))
+
+
+def merge_umis(umis: DataFrame) -> DataFrame:
+    """Molecules per run, sample, barcode and gene after merging UMIs that are errors of one another.
+
+    umis: run_id, sample, barcode, gene_id, umi, reads. A UMI with m reads
+    absorbs one with n that differs in one position if m >= 2n - 1, and what
+    that one absorbs. umi_count is the smallest number of UMIs that absorb all
+    others. Two UMIs absorb each other only if both have one read, so each
+    connected group of such UMIs counts as one, and nothing else forms circles.
+
+    Returns run_id, sample, barcode, gene_id, raw_umis, umi_count.
+    """
+    totals = umis.groupBy(*MATRIX_KEYS).agg(F.count(F.lit(1)).alias("raw_umis"))
+    several = materialize(umis.join(totals.where("raw_umis > 1"), MATRIX_KEYS, "left_semi"))
+    heavier = lambda own: lambda m: (m["umi"] != own["umi"]) & (m["reads"] > 1) & (m["reads"] >= 2 * own["reads"] - 1)
+    singles = F.array_min(F.transform(F.filter("members", lambda m: m["reads"] == 1), lambda m: m["umi"]))
+    near = materialize(_neighbour_groups(several, MATRIX_KEYS, "umi", "reads").select(*MATRIX_KEYS, F.explode(F.transform(
+        "members", lambda own: F.struct(own["umi"].alias("umi"), F.exists("members", heavier(own)).alias("absorbed"),
+                                        F.when(own["reads"] == 1, singles).alias("twin")))).alias("own")).select(*MATRIX_KEYS, "own.*"))
+    node = lambda umi: F.struct(*MATRIX_KEYS, F.col(umi).alias("umi"))
+    twins = components(near.where("twin != umi").select(node("umi").alias("a"), node("twin").alias("b")))
+    absorbed = near.where("absorbed").select(*MATRIX_KEYS, "umi").distinct().withColumn("absorbed", F.lit(True))
+    groups = (several.join(absorbed, [*MATRIX_KEYS, "umi"], "left")
+              .join(twins.select("node.*", F.col("component.umi").alias("first")), [*MATRIX_KEYS, "umi"], "left")
+              .groupBy(*MATRIX_KEYS, F.coalesce("first", "umi").alias("umi")).agg(F.count("absorbed").alias("absorbed")))
+    merged = groups.groupBy(*MATRIX_KEYS).agg(F.count_if(F.col("absorbed") == 0).alias("umi_count"))
+    return totals.join(merged, MATRIX_KEYS, "left").select(*MATRIX_KEYS, "raw_umis", F.coalesce("umi_count", F.lit(1).cast("long")).alias("umi_count"))
+
+
+def merged_umis(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    """`merge_umis` for all assigned reads with a gene, barcodes as written."""
+    return merge_umis(materialize(reads_per_umi(reads, sheet).where("gene_id is not null")))
+
+
+def corrected_matrix(reads: DataFrame, sheet: DataFrame, share: int = 80) -> DataFrame:
+    """Gene-by-cell counts with barcodes repaired, leaked molecules removed and UMIs merged.
+
+    After barcodes are corrected, reads of one run with the same barcode, UMI
+    and gene are one molecule. If they lie in several samples, it leaked
+    between the libraries: only a sample that holds `share` percent of the
+    reads or more keeps its own. UMIs are merged last, among the reads left.
+    """
+    per_umi = materialize(reads_per_umi(reads, sheet))
+    barcodes = correct_barcodes(materialize(per_umi.groupBy(*BARCODE_KEYS).agg(F.sum("reads").alias("reads"))))
+    moved = barcodes.where("barcode != corrected_barcode").select(*BARCODE_KEYS, "corrected_barcode")
+    repaired = (per_umi.where("gene_id is not null").join(moved, BARCODE_KEYS, "left")
+                .withColumn("barcode", F.coalesce("corrected_barcode", "barcode"))
+                .groupBy(*MATRIX_KEYS, "umi").agg(F.sum("reads").alias("reads")))
+    molecule = F.sum("reads").over(Window.partitionBy("run_id", "barcode", "gene_id", "umi"))
+    kept = repaired.withColumn("all_reads", molecule).where(100 * F.col("reads") >= share * F.col("all_reads")).drop("all_reads")
+    return merge_umis(materialize(kept)).select(*MATRIX_KEYS, "umi_count")
 
 
 def umi_correction(reads: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -95,12 +191,13 @@ def umi_correction(reads: DataFrame, sheet: DataFrame) -> DataFrame:
     molecule is a UMI that merges into no neighbour. Columns: run_id,
     sample, barcode, gene_id, raw_umis, umi_count.
     """
-    keys = ["run_id", "sample", "barcode", "gene_id"]
-    umis = (assigned_reads(reads, sheet, mapped_only=True)
-            .select(*keys, "umi", "read_id").distinct()
-            .groupBy(*keys, "umi").agg(F.count(F.lit(1)).alias("reads")))
-    linked = _neighbour_parent(umis, keys, "umi", "reads",
-                               lambda parent, own: parent >= own * 2 - 1)
-    return (linked.groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("raw_umis"),
-                       F.count_if(F.col("parent").isNull()).alias("umi_count")))
+    umis = materialize(assigned_reads(reads, sheet, mapped_only=True)
+                       .select(*MATRIX_KEYS, "umi", "read_id").distinct()
+                       .groupBy(*MATRIX_KEYS, "umi").agg(F.count(F.lit(1)).alias("reads")))
+    totals = umis.groupBy(*MATRIX_KEYS).agg(F.count(F.lit(1)).alias("raw_umis"))
+    # A UMI alone in its cell and gene has no neighbours to look for.
+    several = umis.join(totals.where("raw_umis > 1"), MATRIX_KEYS, "left_semi")
+    merged = (_neighbour_parent(several, MATRIX_KEYS, "umi", "reads", lambda parent, own: parent >= own * 2 - 1)
+              .where("parent is not null").groupBy(*MATRIX_KEYS).agg(F.count(F.lit(1)).alias("merged")))
+    return totals.join(merged, MATRIX_KEYS, "left").select(
+        *MATRIX_KEYS, "raw_umis", (F.col("raw_umis") - F.coalesce("merged", F.lit(0))).alias("umi_count"))
