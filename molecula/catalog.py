@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.operators import analysis, approx, cells, correction, delivery, demux, files, matrix, runs, sheets
+from molecula.operators import analysis, approx, cells, correction, delivery, demux, doublets, files, matrix, runs, sheets
 from molecula.plans.deliver import run_deliver_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.process import run_process_job
@@ -276,6 +276,11 @@ def reanalyze_combined(spark, root) -> DataFrame:
     return analysis.reanalyze_combined(combined, called, nuclear, k=8)
 
 
+def detect_doublets(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return doublets.detect_doublets(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
+
+
 # Approximate statistics
 
 def approx_umis_per_cell(spark, root) -> DataFrame:
