@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from molecula.operators import analysis, approx, cells, correction, delivery, demux, doublets, files, matrix, runs, sheets
 from molecula.plans.deliver import run_deliver_job
 from molecula.plans.ingest import run_ingest_job
+from molecula.plans.intake import run_hold_back_job, run_load_sheets_job
 from molecula.plans.process import run_process_job
 from molecula.plans.projects import run_latest_matrices_job
 from molecula.session import input_key, work_dir
@@ -100,6 +101,17 @@ def validate_sheets(spark, root) -> DataFrame:
     return sheets.validate_sheets(t.sheet_rows, t.seq_runs)
 
 
+def load_sheet_files(spark, root) -> DataFrame:
+    """Load all raw sheet files, setting aside those without a required column, and return their rows."""
+    return run_load_sheets_job(spark, _t(spark, root).load("sheet_files"), work_dir(spark, "sheet_files", input_key(root)))
+
+
+def hold_back_runs(spark, root) -> DataFrame:
+    """Set the sheet rows of runs with problems apart and return which runs are held back, and why."""
+    t = _t(spark, root)
+    return run_hold_back_job(spark, t.sheet_rows, t.seq_runs, work_dir(spark, "checked_sheets", input_key(root)))
+
+
 def write_library_manifest(spark, root) -> DataFrame:
     """Write each run's manifest CSV and return the manifest rows."""
     from molecula.sources.sinks import write_manifests
