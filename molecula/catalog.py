@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molecula.operators import analysis, approx, cells, correction, delivery, demux, doublets, files, matrix, runs, sheets
-from molecula.plans.deliver import run_deliver_job
+from molecula.plans.deliver import publish_outcomes, run_deliver_job, run_deliver_matrices_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.intake import run_hold_back_job, run_load_sheets_job
 from molecula.plans.process import run_process_job
@@ -339,6 +339,20 @@ def make_deliverable(spark, root) -> DataFrame:
     return delivery.make_deliverable(t.delivery_requests, t.project_files)
 
 
+def publish_deliverables(spark, root) -> DataFrame:
+    """Publish the catalogs of new requests and return each request's outcome, as if no name had been taken before."""
+    t = _t(spark, root)
+    run_deliver_job(spark, t.delivery_requests, t.project_files, work_dir(spark, "published", input_key(root)))
+    return publish_outcomes(t.delivery_requests, t.project_files)
+
+
+def deliver_matrices(spark, root) -> DataFrame:
+    """Publish the counts of new requests by sample and return those of every consistent request."""
+    t = _t(spark, root)
+    return run_deliver_matrices_job(spark, t.delivery_requests, t.seq_runs, t.sheet_rows, t.seq_reads,
+                                    work_dir(spark, "delivered_matrices", input_key(root)))
+
+
 def deliverable_sizes(spark, root) -> DataFrame:
     t = _t(spark, root)
     return delivery.deliverable_sizes(delivery.make_deliverable(t.delivery_requests, t.project_files))

@@ -112,17 +112,6 @@ def make_deliverable(requests: DataFrame, files: DataFrame) -> DataFrame:
                      "_w.size_bytes", "candidates"))
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, reason) for requests that deliver nothing."""
-    checks = check_studies(requests)
-    names = deliverable_names(requests)
-    reason = (F.when(~F.col("consistent"), F.lit("inconsistent_study"))
-               .when(F.coalesce(F.col("name"), F.lit("")) == "", F.lit("empty_name")))
-    return (checks.join(names, "request_id")
-                  .select("request_id", reason.alias("reason"))
-                  .where(F.col("reason").isNotNull()))
-
-
 def deliverable_sizes(catalog: DataFrame) -> DataFrame:
     """Files, bytes and unknown sizes per request and delivered top folder."""
     return (catalog.groupBy("request_id", first_component("destination").alias("folder"))

@@ -17,7 +17,7 @@ from molecula.operators.matrix import count_matrix
 from molecula.operators.reuse import materialize
 from molecula.operators.runs import RUN_KEYS_CTE, run_keys
 from molecula.operators.demux import DEMUX_CTES
-from molecula.sources.sinks import read_table, write_table
+from molecula.sources.sinks import read_partitions, read_table, write_table
 
 OUTPUT_COLUMNS = ["project", "run_id", "sample", "barcode", "gene_id", "umi_count"]
 TABLE_COLUMNS = ["project", "run_id", "submitted_at", "sample", "barcode", "gene_id", "umi_count"]
@@ -45,37 +45,42 @@ def latest_project_matrices(runs: DataFrame, sheet: DataFrame, reads: DataFrame)
     return m.join(winners, "run_id").select(*TABLE_COLUMNS)
 
 
-def merge_project_matrices(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+def merge_project_matrices(spark: SparkSession, incoming: DataFrame, table: str,
+                           winners: DataFrame | None = None) -> DataFrame:
     """Upsert `incoming` matrix rows (TABLE_COLUMNS) into the table at `table`.
 
     Per project, the incoming run replaces the stored rows whole when it is
     at least as late (submitted_at, then run_id) as the stored run;
-    otherwise the stored rows stay. Only replaced projects' partitions are
-    rewritten (dynamic partition overwrite), so a rerun of the same input
-    leaves the same rows. Returns the table as it is after the merge.
+    otherwise the stored rows stay. `winners` (project, run_id, submitted_at)
+    names the incoming runs, also those without counts, which leave their
+    project without rows; by default they are taken from the rows. Only
+    replaced projects' partitions are rewritten (dynamic partition overwrite),
+    so a rerun of the same input leaves the same rows. Returns the table as it
+    is after the merge.
     """
-    offered = incoming.groupBy("project").agg(
-        F.max_by(F.struct("run_id", "submitted_at"), F.struct("submitted_at", "run_id")).alias("_w"))
+    latest = F.max_by(F.struct("run_id", "submitted_at"), F.struct("submitted_at", "run_id"))
+    offered = (incoming if winners is None else winners).groupBy("project").agg(latest.alias("_w"))
     stored = read_table(spark, table)
     if stored is not None:
         # One row per project; written to the checkpoint folder so the write
         # below no longer reads the table it overwrites.
-        current = materialize(stored.groupBy("project").agg(
-            F.max_by(F.struct("run_id", "submitted_at"), F.struct("submitted_at", "run_id")).alias("_c")))
+        current = materialize(stored.groupBy("project").agg(latest.alias("_c")))
         offered = (offered.join(current, "project", "left")
                           .where(F.col("_c").isNull() | (
                               F.struct("_w.submitted_at", "_w.run_id") >= F.struct("_c.submitted_at", "_c.run_id")))
                           .drop("_c"))
-    keep = offered.select("project", F.col("_w.run_id").alias("run_id"))
-    rows = incoming.join(keep, ["project", "run_id"], "left_semi").select(*TABLE_COLUMNS)
+    # A row of its own keeps the run's time where it has no counts; reading leaves it out.
+    keep = offered.select("project", "_w.run_id", "_w.submitted_at")
+    rows = (incoming.join(keep, ["project", "run_id"], "left_semi").select(*TABLE_COLUMNS)
+            .unionByName(keep, allowMissingColumns=True))
     write_table(rows, table, ["project"])
-    return spark.read.parquet(table).select(*TABLE_COLUMNS)
+    return read_partitions(spark, table, "umi_count").select(*TABLE_COLUMNS)
 
 
 def run_latest_matrices_job(spark: SparkSession, runs: DataFrame, sheet: DataFrame,
                             reads: DataFrame, table: str) -> DataFrame:
     """Compute each project's latest matrix and merge it into `table`."""
-    merged = merge_project_matrices(spark, latest_project_matrices(runs, sheet, reads), table)
+    merged = merge_project_matrices(spark, latest_project_matrices(runs, sheet, reads), table, project_winners(runs))
     return merged.select(*OUTPUT_COLUMNS)
 
 

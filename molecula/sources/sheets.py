@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from molecula.sources.sinks import write_table
+from molecula.sources.sinks import read_partitions, replace_partitions, write_table
 
 # Header names of the columns the table keeps, and the required ones.
 SHEET_COLUMNS = {"Lane": "lane", "Sample": "sample", "Index": "sample_index"}
@@ -113,7 +113,8 @@ def run_sheet_ingest_job(spark: SparkSession, location, sheet_files: DataFrame,
     """Write the sheet table (`out/sheet_rows`, by run) and the quarantine
     table (`out/quarantine`); return the sheet rows written."""
     rows, quarantine = read_sheets(spark, location, sheet_files)
-    write_table(rows, posixpath.join(out, "sheet_rows"), ["run_id"])
+    # A run whose file has no rows any more loses those it had.
+    replace_partitions(rows, sheet_files, posixpath.join(out, "sheet_rows"), ["run_id"])
     write_table(quarantine, posixpath.join(out, "quarantine"))
-    table = spark.read.parquet(posixpath.join(out, "sheet_rows"))
+    table = read_partitions(spark, posixpath.join(out, "sheet_rows"), "row_no")
     return table.withColumn("run_id", F.col("run_id").cast("bigint"))
