@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from molecula.llm.text import ascii_lower
 from molecula.operators.reuse import materialize
@@ -125,6 +127,13 @@ def index_lines(hashed: DataFrame) -> DataFrame:
                        .withColumn("shards", F.lit(shards)))
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def _places_left(hashes: pd.Series, drops: pd.Series) -> pd.Series:
+    """Where in `hashes` (0: no key) no value of `drops` stands; null where nothing is dropped."""
+    return pd.Series([None if own is None else np.flatnonzero((own == 0) | ~np.isin(own, gone)).astype(np.int32)
+                      for own, gone in zip(hashes, drops)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     """Drops lines that an earlier document has already.
 
@@ -154,10 +163,10 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
              .mapInArrow(_answer, "doc long, hash long")
              .groupBy("doc").agg(F.collect_set("hash").alias("drops")))
     lines = F.split("text", "\n", -1)
-    dropped = lambda hashes: lambda line, i: F.coalesce(F.array_contains("drops", F.get(hashes, i)), F.lit(False))
-    kept = F.when(F.col("drops").isNull(), lines).otherwise(F.get(F.transform(
-        F.array(line_hashes(F.col("text"), shortest)), lambda h: F.filter(lines, lambda x, i: ~dropped(h)(x, i))), F.lit(0)))
-    return (docs.join(drops, "doc", "left")
+    hashes = F.when(F.col("drops").isNotNull(), F.transform(line_hashes(F.col("text"), shortest), lambda h: F.coalesce(h, F.lit(0))))
+    kept = F.get(F.transform(F.array(lines), lambda own: F.when(F.col("places").isNull(), own)
+                             .otherwise(F.transform("places", lambda place: F.get(own, place)))), F.lit(0))
+    return (docs.join(drops, "doc", "left").withColumn("places", _places_left(hashes, F.col("drops")))
             .select("doc_id", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
             .select("doc_id", F.array_join("kept", "\n").alias("text"), "n_lines",
                     (F.col("n_lines") - F.size("kept")).alias("n_dropped")))

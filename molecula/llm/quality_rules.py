@@ -60,7 +60,7 @@ def text_stats(text: Column) -> Column:
     three-word windows that occur at least twice.
     """
     text = F.coalesce(text, F.lit(""))
-    trimmed = F.regexp_replace(text, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
+    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE, -1))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), lambda x: F.struct(
@@ -103,7 +103,8 @@ def prove_cutoffs(stats: DataFrame, labels: DataFrame, risk: float = 0.02, confi
     share of a stratum's good documents that all rules together may reject; it
     and the error allowed by `confidence` are divided among the rules and the
     cutoffs tried. Labels are first counted per document, and a document with
-    contradicting labels counts as not good.
+    contradicting labels counts as not good. Rows that share a doc_id are one
+    trial, not several.
 
     Returns stratum, rule, cutoff. No rows where nothing is proven.
     """
@@ -111,8 +112,9 @@ def prove_cutoffs(stats: DataFrame, labels: DataFrame, risk: float = 0.02, confi
             .where("quality = 1").select("doc_id"))
     tried = F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(share).alias("share"), F.array(*map(F.lit, cutoffs)).alias("cutoffs"))
                       for rule, (share, cutoffs) in RULES.items()))
-    counts = (stats.where(~base_failed()).join(good, "doc_id", "left_semi")
-              .select("stratum", F.inline(tried))
+    trials = (stats.where(~base_failed()).join(good, "doc_id", "left_semi")
+              .groupBy("doc_id").agg(F.min(F.struct("stratum", *STATS)).alias("trial")).select("trial.*"))
+    counts = (trials.select("stratum", F.inline(tried))
               .select("stratum", "rule", "share", F.explode("cutoffs").alias("cutoff"))
               .groupBy("stratum", "rule", "cutoff")
               .agg(F.count("*").alias("n"), F.count(F.when(F.col("share") > F.col("cutoff"), 1)).alias("rejected")))
@@ -139,14 +141,16 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", r
     docs: doc_id, text and the column named by `stratum`; a null stratum is
     one of its own. Rows that repeat a document are judged alike.
 
-    Returns one row per input row: doc_id, STATS, base_failed, kept (false if
-    base_failed or a proven cutoff rejects it).
+    Returns one row per input row: doc_id, the counts of `text_stats`,
+    base_failed and kept (false if base_failed or a proven cutoff rejects it);
+    n_lines stands last.
     """
     stats = materialize(docs.select(F.col("doc_id").cast("long"), F.col(stratum).cast("string").alias("stratum"),
                                     text_stats(F.col("text")).alias("stats")).select("doc_id", "stratum", "stats.*"))
     maps = _cutoff_maps(prove_cutoffs(stats, labels, risk)).withColumnRenamed("stratum", "of")
     return (stats.join(maps, F.col("stratum").eqNullSafe(F.col("of")), "left")
-            .select("doc_id", *STATS, base_failed().alias("base_failed"), (~base_failed() & ~_rejected(F.col("cutoffs"))).alias("kept")))
+            .select("doc_id", *(c for c in STATS if c != "n_lines"), base_failed().alias("base_failed"),
+                    (~base_failed() & ~_rejected(F.col("cutoffs"))).alias("kept"), "n_lines"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02) -> DataFrame:

@@ -96,18 +96,25 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>", scope: int = 200) -> D
     Spans that overlap become one. All rows and columns stay as they are
     otherwise.
     """
-    spans = (_found(docs, scope).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_text"), "spans"))
+    found = (_found(docs, scope).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_text"), F.posexplode("spans").alias("place", "span")))
+    before = Window.partitionBy("found_id", "found_text").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("span.end").over(before), F.lit(0))
+    spans = (found.select("found_id", "found_text", "place", F.col("span.start").alias("start"), F.col("span.end").alias("end"), covered.alias("at"))
+             .groupBy("found_id", "found_text")
+             .agg(F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("at"), F.struct("at", "start")))).alias("gaps"), F.max("end").alias("last")))
     text = F.col("row.text")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    between = lambda a, s: F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int"))
-    masked = F.aggregate("spans", start, lambda a, s: F.struct(
-        F.when((s["start"] >= a["at"]), F.concat(a["text"], between(a, s), F.lit(mask))).otherwise(a["text"]).alias("text"),
-        F.greatest(a["at"], s["end"]).alias("at")),
-        lambda a: F.concat(a["text"], F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
+
+    def joined(code_points: Column) -> Column:
+        """The text between the spans. Four bytes a character make every place in it quick to reach."""
+        part = lambda a, b: F.decode(F.substring(code_points, (4 * a + 1).cast("int"), (4 * (b - a)).cast("int")), "UTF-32")
+        return F.concat(F.array_join(F.transform("gaps", lambda gap: F.concat(part(gap["at"], gap["start"]), F.lit(mask))), ""),
+                        part(F.col("last"), F.length(code_points) / 4))
+
+    masked = F.get(F.transform(F.array(F.encode(text, "UTF-32")), joined), F.lit(0))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_text"))
     return (rows.join(spans, same, "left")
-            .select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(masked)).alias("row"))
+            .select(F.col("row").withField("text", F.when(F.col("gaps").isNull(), text).otherwise(masked)).alias("row"))
             .select("row.*"))
