@@ -44,8 +44,9 @@ def group_copies(docs: DataFrame) -> DataFrame:
         .select("doc_id", F.sha2("text", 256).alias("text_sha256"), chunk_recipe(F.col("text")).alias("chunks")))
     # A chunk identifier is verified if all chunks that share it have one digest.
     chunks = recipes.select(F.explode("chunks").alias("chunk")).select("chunk.*")
-    shared = (chunks.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-              .where("low != high").select("id"))
+    # Written first, so that Spark knows how few there are and need not move all chunks to join them.
+    shared = materialize(chunks.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+                         .where("low != high").select("id"))
     doubtful = (recipes.select("text_sha256", F.explode("chunks.id").alias("id"))
                 .join(shared, "id", "left_semi").select("text_sha256").distinct().withColumn("doubtful", F.lit(True)))
     rows = (recipes.join(doubtful, "text_sha256", "left")
