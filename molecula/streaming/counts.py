@@ -17,21 +17,25 @@ from pyspark.sql import functions as F
 
 from molecula.functions.timeparts import utc_hour
 from molecula.operators.demux import ASSIGNED, DEMUX_CTES, assign_reads
-from molecula.streaming.upsert import batch_writer, read_upserts
+from molecula.streaming.upsert import batch_writer, compact
 
 # Version of the stateful plans below. A checkpoint only resumes the plan that
 # wrote it, so a change to either plan gets a new version and a new folder.
 PLAN_VERSION = "v1"
 
+BATCH_BYTES = 64 << 30
+
 HOURLY_KEYS = ["run_id", "hour", "lane", "status", "sample"]
 MATRIX_KEYS = ["run_id", "sample", "barcode", "gene_id"]
 
 
 def read_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Reads arriving as Parquet files in `folder` (only names matching
-    `name_glob`, when given), oldest file first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    `name_glob`, when given), oldest file first. Batches take as many files
+    as `bytes_per_batch` holds, so neither many small files nor a long
+    backlog make a batch of each file or one of all."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)
@@ -71,7 +75,7 @@ def streaming_demux_counts_job(spark: SparkSession, reads_folder: str, reads_sch
     read file that has arrived, and return the current counts."""
     stream = read_stream(spark, reads_folder, reads_schema, name_glob)
     run_until_caught_up(hourly_demux_counts(stream, sheet), table)
-    return read_upserts(spark, table, HOURLY_KEYS, ["reads"])
+    return compact(spark, table, HOURLY_KEYS).select(*HOURLY_KEYS, "reads")
 
 
 def incremental_count_matrix_job(spark: SparkSession, reads_folder: str, reads_schema,
@@ -80,7 +84,7 @@ def incremental_count_matrix_job(spark: SparkSession, reads_folder: str, reads_s
     has arrived, and return the current matrix."""
     stream = read_stream(spark, reads_folder, reads_schema, name_glob)
     run_until_caught_up(streaming_count_matrix(stream, sheet), table)
-    return read_upserts(spark, table, MATRIX_KEYS, ["umi_count"])
+    return compact(spark, table, MATRIX_KEYS).select(*MATRIX_KEYS, "umi_count")
 
 
 # Reference SQL (DuckDB dialect, over views named after the input tables):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from molecula import catalog
 from molecula.operators.matrix import count_matrix
+from molecula.streaming import upsert
 from molecula.streaming.counts import incremental_count_matrix_job, streaming_demux_counts_job
 from molecula.functions.timeparts import utc_hour
 from molecula.operators.demux import demultiplex
@@ -68,3 +69,28 @@ def test_streams_read_the_whole_table_in_any_layout(spark, layout):
     assert_same_rows(catalog.incremental_count_matrix(spark, root).collect(), count_matrix(reads, sheet).collect())
     counted = catalog.streaming_demux_counts(spark, root).agg(F.sum("reads")).first()[0]
     assert counted == demultiplex(reads, sheet).count()
+
+
+def test_folding_a_log_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    table, batch = str(tmp_path / "t"), lambda *rows: spark.createDataFrame(rows, "key string, value long")
+    rows = lambda df: sorted((r.key, r.value, r.versions) for r in df.collect())
+    upsert.write_batch(batch(("a", 1), ("b", 1)), 0, table)
+    upsert.write_batch(batch(("a", 5)), 1, table)
+    assert rows(upsert.compact(spark, table, ["key"])) == [("a", 5, 2), ("b", 1, 1)]
+    assert rows(upsert.compact(spark, table, ["key"])) == [("a", 5, 2), ("b", 1, 1)]
+    upsert.write_batch(batch(("b", 7), ("c", 2)), 2, table)
+
+    # A batch that arrives while the fold is running waits for the next one.
+    fold = upsert._folded
+    def slow(*args):
+        upsert.write_batch(batch(("a", 9)), 3, table)
+        return fold(*args)
+    monkeypatch.setattr(upsert, "_folded", slow)
+    assert rows(upsert.compact(spark, table, ["key"])) == [("a", 5, 2), ("b", 7, 2), ("c", 2, 1)]
+    monkeypatch.setattr(upsert, "_folded", fold)
+    current = [("a", 9, 3), ("b", 7, 2), ("c", 2, 1)]
+    assert rows(upsert.read_upserts(spark, table, ["key"])) == current
+
+    # A fold that stops before its version is noted changes nothing.
+    batch(("a", 0)).write.parquet(f"{table}/folded/stopped")
+    assert rows(upsert.read_upserts(spark, table, ["key"])) == current == rows(upsert.compact(spark, table, ["key"]))
