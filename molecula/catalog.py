@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.operators import analysis, approx, cells, correction, delivery, demux, doublets, files, matrix, runs, sheets
+from molecula.operators import analysis, approx, cells, clusters, correction, delivery, demux, doublets, files, matrix, runs, sheets
 from molecula.plans.deliver import publish_outcomes, run_deliver_job, run_deliver_matrices_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.intake import run_hold_back_job, run_load_sheets_job
@@ -264,6 +264,11 @@ def cluster_cells(spark, root) -> DataFrame:
     return analysis.cluster_cells(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
 
 
+def cluster_from_top_cells(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return clusters.cluster_from_top_cells(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
+
+
 def embed_cells(spark, root) -> DataFrame:
     t = _t(spark, root)
     return analysis.embed_cells(cells.filtered_matrix(t.seq_reads, t.sheet_rows))

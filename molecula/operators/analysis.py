@@ -21,9 +21,9 @@ ever holds a whole sample:
   groups at once with hashed exponential keys (one pass per seed), and
   iterates on a table of centers (k rows per group). Each iteration is
   one pass over the cells' components, joined 1:1 to their group's
-  centers, and a group leaves the iterations once its centers settle; the centers are checkpointed into the session's checkpoint
-  folder each round, so lineage stays short and a lost executor does not
-  replay earlier rounds.
+  centers, and a group leaves the iterations once its centers settle. The
+  centers are written as a table each round: Spark then knows how small they
+  are when it joins them, and a lost executor does not replay earlier rounds.
 - Marker genes: Welch's t-test of log-normalized expression in a cluster
   against the rest of its group, from per-(group, cluster, gene) sums;
   p-values from Student's t distribution, Benjamini–Hochberg adjusted per
@@ -43,26 +43,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from molecula.functions.stats import t_two_sided_p
-from molecula.session import work_root
+from molecula.operators.reuse import materialize
 
 SCALE = 1e4            # counts per 10,000 molecules
-N_GENES = 1000         # variable genes kept per group
 DIMS = 32              # width of the random projection
 N_COMPONENTS = 10      # principal components kept
 K = 6                  # clusters per group
-MAX_ITER = 20
 TOL = 1e-6
 SEED = 42
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's checkpoint folder and cut its lineage."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def _array_sum(arr):
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
@@ -96,10 +86,10 @@ def group_sizes(cells: DataFrame, group_keys: list[str]) -> DataFrame:
 
 
 def variable_genes(expr: DataFrame, sizes: DataFrame, group_keys: list[str],
-                   n_genes: int = N_GENES, genes: DataFrame | None = None) -> DataFrame:
-    """(group…, gene_id, mean, sd): the `n_genes` genes of highest variance
-    of log-normalized expression per group (zeros included; ties by
-    gene_id). With `genes` (a gene_id table), only those genes compete."""
+                   n_genes: int | None = None, genes: DataFrame | None = None) -> DataFrame:
+    """(group…, gene_id, mean, sd): the genes whose log-normalized expression
+    varies in a group (zeros included), or the `n_genes` of highest variance
+    (ties by gene_id). With `genes` (a gene_id table), only those genes compete."""
     if genes is not None:
         expr = expr.join(genes.select("gene_id").distinct(), "gene_id", "left_semi")
     g = (expr.groupBy(*group_keys, "gene_id")
@@ -109,12 +99,10 @@ def variable_genes(expr: DataFrame, sizes: DataFrame, group_keys: list[str],
     mean = F.col("_s1") / n
     var = (F.col("_s2") - n * mean * mean) / (n - 1)
     rank = Window.partitionBy(*group_keys).orderBy(F.desc("_var"), "gene_id")
-    return (g.where(n > 1)
-             .withColumn("_var", var)
-             .where(F.col("_var") > 1e-12)
-             .withColumn("_rank", F.row_number().over(rank))
-             .where(F.col("_rank") <= n_genes)
-             .select(*group_keys, "gene_id", mean.alias("mean"), F.sqrt("_var").alias("sd")))
+    g = g.where(n > 1).withColumn("_var", var).where(F.col("_var") > 1e-12)
+    if n_genes is not None:
+        g = g.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n_genes)
+    return (g.select(*group_keys, "gene_id", mean.alias("mean"), F.sqrt("_var").alias("sd")))
 
 
 def sketch(expr: DataFrame, hvg: DataFrame, cells: DataFrame, group_keys: list[str],
@@ -244,25 +232,25 @@ def _seed_centers(pts: DataFrame, group_keys: list[str], k: int, seed: int) -> D
                         .agg(F.min_by("pcs", key).alias("center"))
                         .select(*group_keys, F.lit(draw).alias("cluster"), "center"))
 
-    centers = _cut(drawn(pts, 0, F.lit(1.0)))
+    centers = materialize(drawn(pts, 0, F.lit(1.0)))
     for draw in range(1, k):
         packed = centers.groupBy(*group_keys).agg(F.collect_list("center").alias("_c"))
         nearest = F.aggregate("_c", F.lit(float("inf")),
                               lambda acc, c: F.least(acc, _sq_dist("pcs", c)))
         weighted = pts.join(packed, group_keys).withColumn("_d2", nearest)
-        centers = _cut(centers.unionByName(drawn(weighted, draw, F.col("_d2"))))
+        centers = materialize(centers.unionByName(drawn(weighted, draw, F.col("_d2"))))
     return centers
 
 
 def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
-           max_iter: int = MAX_ITER, tol: float = TOL, seed: int = SEED) -> DataFrame:
+           tol: float = TOL, seed: int = SEED) -> DataFrame:
     """Points (group…, cell…, pcs) with `cluster`, numbered from 1 by
     cluster size (largest first, ties by seeding order).
 
     Centers are seeded by k-means++ (`_seed_centers`); a cluster that
-    loses all its points is dropped.
+    loses all its points is dropped. Rounds end when all groups have settled.
     """
-    pts = _cut(points.where(F.size("pcs") > 0))
+    pts = materialize(points.where(F.size("pcs") > 0))
     seeded = _seed_centers(pts, group_keys, k, seed)
     # Each group converges on its own: once its centers move no more than
     # `tol` in total and none is dropped, it is marked done and its points
@@ -270,16 +258,14 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
     # groups were clustered with it.
     centers = seeded.withColumn("done", F.lit(False))
     in_group = Window.partitionBy(*group_keys)
-    for _ in range(max_iter):
+    while not centers.where(~F.col("done")).isEmpty():
         active = centers.where(~F.col("done")).drop("done")
         before = active.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_before"))
         settled = ((F.count(F.lit(1)).over(in_group) == F.col("_before"))
                    & (F.coalesce(F.sum("moved").over(in_group), F.lit(0.0)) <= tol))
         stepped = (_step(pts, active, group_keys).join(before, group_keys)
                    .select(*group_keys, "cluster", "center", settled.alias("done")))
-        centers = _cut(centers.where("done").unionByName(stepped))
-        if centers.where(~F.col("done")).isEmpty():
-            break
+        centers = materialize(centers.where("done").unionByName(stepped))
     assigned = _assign(pts, centers.drop("done"), group_keys)
     sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
@@ -289,14 +275,14 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
 
 
 def analyze(matrix: DataFrame, group_keys: list[str], cell_col: str,
-            genes: DataFrame | None = None, n_genes: int = N_GENES, dims: int = DIMS,
+            genes: DataFrame | None = None, n_genes: int | None = None, dims: int = DIMS,
             n_components: int = N_COMPONENTS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Normalized expression and each cell's principal components.
 
-    Returns (expr, pcs); `pcs` is checkpointed, since clustering, the
-    embedding and marker genes all read it.
+    Returns (expr, pcs). The expression is stored, since several steps read
+    it; the matrix is computed once.
     """
-    expr = normalize(matrix, group_keys, cell_col)
+    expr = materialize(normalize(matrix, group_keys, cell_col))
     cells = cell_table(expr, group_keys, cell_col)
     hvg = variable_genes(expr, group_sizes(cells, group_keys), group_keys, n_genes, genes)
     y = sketch(expr, hvg, cells, group_keys, cell_col, dims, seed)
@@ -402,7 +388,7 @@ def marker_genes(filtered: DataFrame, genes: DataFrame, k: int = K,
     cells, with fold change, detection shares, t statistic and adjusted
     p-value, labelled with the gene's name."""
     expr, pcs = analyze(filtered, SAMPLE_GROUP, "barcode", **params)
-    clusters = _cut(kmeans(pcs, SAMPLE_GROUP, k, seed=params.get("seed", SEED)))
+    clusters = materialize(kmeans(pcs, SAMPLE_GROUP, k, seed=params.get("seed", SEED)))
     table = marker_table(expr, clusters, SAMPLE_GROUP, "barcode", max_p_adj, up_only)
     names = genes.select("gene_id", "gene_name")
     return (table.join(names, "gene_id", "left")
@@ -412,7 +398,7 @@ def marker_genes(filtered: DataFrame, genes: DataFrame, k: int = K,
 
 
 def reanalyze_combined(combined: DataFrame, cells: DataFrame | None = None,
-                       genes: DataFrame | None = None, k: int = K, n_genes: int = N_GENES,
+                       genes: DataFrame | None = None, k: int = K, n_genes: int | None = None,
                        n_components: int = N_COMPONENTS, dims: int = DIMS,
                        seed: int = SEED) -> DataFrame:
     """(run_id, cell_id, sample, cluster, x, y): clusters and embedding of each
@@ -426,7 +412,7 @@ def reanalyze_combined(combined: DataFrame, cells: DataFrame | None = None,
         m = m.join(cells.select("run_id", "cell_id"), ["run_id", "cell_id"], "left_semi")
     library = m.select("run_id", "cell_id", "sample").distinct()
     _, pcs = analyze(m, RUN_GROUP, "cell_id", genes, n_genes, dims, n_components, seed)
-    pcs = _cut(pcs)
+    pcs = materialize(pcs)
     clusters = kmeans(pcs, RUN_GROUP, k, seed=seed)
     emb = embedding(pcs, RUN_GROUP, "cell_id")
     return (clusters.select("run_id", "cell_id", "cluster")
