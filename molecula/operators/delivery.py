@@ -68,15 +68,15 @@ def select_outputs(requests: DataFrame, files: DataFrame) -> DataFrame:
                .select("request_id", "pos", "project", "rel_path", "destination", "size_bytes"))
 
 
-def merge_by_precedence(df: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
-    """Union semantics where the row with the highest `order` wins per key.
+def merge_by_precedence(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Union semantics where the row with the highest values in `order` wins per key.
 
     Returns keys, `values` of the winner, and `candidates`, the number of
     rows that offered the key (so overwrites stay visible). Groups hold one
     row per competing source, so they are small.
     """
     g = (df.groupBy(*keys)
-           .agg(F.max_by(F.struct(*values), order).alias("_w"),
+           .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_w"),
                 F.count(F.lit(1)).alias("candidates")))
     return g.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values], "candidates")
 
@@ -84,7 +84,7 @@ def merge_by_precedence(df: DataFrame, keys: list[str], order: str, values: list
 def merge_outputs(selected: DataFrame) -> DataFrame:
     """Per (request, destination) the candidate with the highest pos wins;
     `candidates` counts offering rows and `overwritten` the losers."""
-    merged = merge_by_precedence(selected, ["request_id", "destination"], "pos",
+    merged = merge_by_precedence(selected, ["request_id", "destination"], ["pos", "rel_path"],
                                  ["pos", "project", "rel_path", "size_bytes"])
     return merged.withColumn("overwritten", F.col("candidates") - 1)
 
@@ -105,7 +105,7 @@ def make_deliverable(requests: DataFrame, files: DataFrame) -> DataFrame:
     req = requests.join(consistent, "request_id", "left_semi")
     selected = select_outputs(req, files)
     g = (selected.groupBy("request_id", "destination")
-                 .agg(F.max_by(F.struct("project", "rel_path", "size_bytes"), "pos").alias("_w"),
+                 .agg(F.max_by(F.struct("project", "rel_path", "size_bytes"), F.struct("pos", "rel_path")).alias("_w"),
                       F.count_distinct("project").alias("candidates")))
     return (g.join(deliverable_names(req), "request_id")
              .select("request_id", "name", "destination", "_w.project", "_w.rel_path",
@@ -161,7 +161,7 @@ SELECT_OUTPUTS_SQL = "WITH " + SELECTED_CTE + "SELECT * FROM selected"
 MERGE_OUTPUTS_SQL = "WITH " + SELECTED_CTE + """
 SELECT request_id, destination, pos, project, rel_path, size_bytes, candidates,
        candidates - 1 AS overwritten FROM (
-  SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC, rel_path DESC) AS rn,
          count(*) OVER (PARTITION BY request_id, destination) AS candidates
   FROM selected) WHERE rn = 1
 """
@@ -177,7 +177,7 @@ names AS (
   FROM keys WHERE rn = 1),
 catalog AS (
   SELECT w.request_id, n.name, w.destination, w.project, w.rel_path, w.size_bytes, w.candidates
-  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC) AS rn,
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, destination ORDER BY pos DESC, rel_path DESC) AS rn,
                count(DISTINCT project) OVER (PARTITION BY request_id, destination) AS candidates
         FROM selected WHERE request_id IN (SELECT request_id FROM good)) w
   JOIN names n ON n.request_id = w.request_id
