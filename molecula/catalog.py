@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.operators import analysis, approx, cells, clusters, correction, delivery, demux, doublets, files, matrix, runs, sheets
+from molecula.operators import analysis, approx, cells, clusters, correction, delivery, demux, doublets, files, labelled, library_quality, matrix, runs, sheets, studies
 from molecula.plans.deliver import publish_outcomes, run_deliver_job, run_deliver_matrices_job
 from molecula.plans.ingest import run_ingest_job
 from molecula.plans.intake import run_hold_back_job, run_load_sheets_job
@@ -175,6 +175,11 @@ def aggregated_matrix(spark, root) -> DataFrame:
         "run_id", "cell_id", "gene_id", "umi_count")
 
 
+def aggregate_studies(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return studies.aggregate_studies(t.seq_reads, t.sheet_rows, t.seq_runs, t.genome_refs)
+
+
 def process_runs(spark, root) -> DataFrame:
     """Run the whole processing job, writing its tables, and return the matrices."""
     t = _t(spark, root)
@@ -252,6 +257,16 @@ def sample_metrics(spark, root) -> DataFrame:
     return cells.sample_metrics(t.seq_reads, t.sheet_rows)
 
 
+def sample_qc_flags(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return library_quality.sample_qc_flags(t.seq_reads, t.sheet_rows, t.genes)
+
+
+def optical_duplicates(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return library_quality.optical_duplicates(t.seq_reads, t.sheet_rows)
+
+
 def saturation_curve(spark, root) -> DataFrame:
     t = _t(spark, root)
     return cells.saturation_curve(t.seq_reads, t.sheet_rows)
@@ -298,6 +313,16 @@ def detect_doublets(spark, root) -> DataFrame:
     return doublets.detect_doublets(cells.filtered_matrix(t.seq_reads, t.sheet_rows))
 
 
+def markers_of_given_clusters(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return labelled.markers_of_given_clusters(matrix.count_matrix(t.seq_reads, t.sheet_rows), t.cell_labels)
+
+
+def label_unassigned_cells(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return labelled.label_unassigned_cells(matrix.count_matrix(t.seq_reads, t.sheet_rows), t.cell_labels)
+
+
 # Approximate statistics
 
 def approx_umis_per_cell(spark, root) -> DataFrame:

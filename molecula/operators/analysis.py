@@ -296,11 +296,23 @@ def embedding(pcs: DataFrame, group_keys: list[str], cell_col: str) -> DataFrame
 
 
 @F.pandas_udf(T.DoubleType())
-def _t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
+def t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(t_two_sided_p(t.to_numpy(dtype=float, na_value=np.nan),
                                    df.to_numpy(dtype=float, na_value=np.nan)))
 
 
+def with_adjusted_p(tested: DataFrame, family: list[str], name: str) -> DataFrame:
+    """Add `name`: `p_value` after Benjamini–Hochberg adjustment over the genes
+    of each `family`, the least of p × m / rank over its rank and all higher ones."""
+    whole = Window.partitionBy(*family)
+    ranked = whole.orderBy(F.asc_nulls_last("p_value"), "gene_id")
+    tail = ranked.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    scaled = F.col("p_value") * F.count("p_value").over(whole) / F.row_number().over(ranked)
+    return (tested.withColumn("_scaled", scaled)
+                  .withColumn(name, F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.min("_scaled").over(tail))))
+                  .drop("_scaled"))
+
+
 def marker_table(expr: DataFrame, clusters: DataFrame, group_keys: list[str], cell_col: str,
                  max_p_adj: float | None = 0.05, up_only: bool = True) -> DataFrame:
     """Per (group, cluster, gene): expression in the cluster against the rest
@@ -343,16 +355,8 @@ def marker_table(expr: DataFrame, clusters: DataFrame, group_keys: list[str], ce
         mean_in.alias("mean_in"), mean_out.alias("mean_out"),
         F.log2((mean_in + 1) / (mean_out + 1)).alias("log2_fold_change"),
         t.alias("t_stat"), dof.alias("_df"))
-    tested = tested.withColumn("p_value", _t_pvalue("t_stat", "_df")).drop("_df")
-    # Benjamini–Hochberg within each (group, cluster): min over ranks >= i of p * m / rank.
-    by_cluster = Window.partitionBy(*group_keys, "cluster")
-    ranked = Window.partitionBy(*group_keys, "cluster").orderBy(F.asc_nulls_last("p_value"), "gene_id")
-    tail = ranked.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    m = F.count("p_value").over(by_cluster)
-    scaled = F.col("p_value") * m / F.row_number().over(ranked)
-    adjusted = (tested.withColumn("_scaled", scaled)
-                      .withColumn("p_adj", F.least(F.lit(1.0), F.min("_scaled").over(tail)))
-                      .drop("_scaled"))
+    tested = tested.withColumn("p_value", t_pvalue("t_stat", "_df")).drop("_df")
+    adjusted = with_adjusted_p(tested, [*group_keys, "cluster"], "p_adj")
     if up_only:
         adjusted = adjusted.where(F.col("log2_fold_change") > 0)
     if max_p_adj is not None:

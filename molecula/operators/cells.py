@@ -244,18 +244,23 @@ def barcode_collisions(reads: DataFrame, sheet: DataFrame) -> DataFrame:
                     (-F.col("_best._neg") / F.col("_total")).alias("top_share"))
 
 
+def read_totals(assigned: DataFrame) -> DataFrame:
+    """(run_id, sample, reads, _mapped, _valid): distinct reads, those with a gene and those with a whole barcode."""
+    return (assigned.select(*SAMPLE_KEYS, "read_id",
+                            F.col("gene_id").isNotNull().alias("_m"),
+                            F.col("barcode").rlike(VALID_BARCODE).alias("_v"))
+            .dropDuplicates(["run_id", "read_id"])
+            .groupBy(*SAMPLE_KEYS)
+            .agg(F.count(F.lit(1)).alias("reads"), F.count_if("_m").alias("_mapped"),
+                 F.count_if("_v").alias("_valid")))
+
+
 def sample_metrics(reads: DataFrame, sheet: DataFrame, expected_cells: int = EXPECTED_CELLS) -> DataFrame:
     """Per sample: reads, mapping share, valid-barcode share, cells, reads per
     cell, median genes and molecules per cell, genes seen in cells and
     sequencing saturation (1 − molecules / gene-tagged reads)."""
     a = assigned_reads(reads, sheet)
-    per_read = (a.select(*SAMPLE_KEYS, "read_id",
-                         F.col("gene_id").isNotNull().alias("_m"),
-                         F.col("barcode").rlike(VALID_BARCODE).alias("_v"))
-                 .dropDuplicates(["run_id", "read_id"])
-                 .groupBy(*SAMPLE_KEYS)
-                 .agg(F.count(F.lit(1)).alias("reads"), F.count_if("_m").alias("_mapped"),
-                      F.count_if("_v").alias("_valid")))
+    per_read = read_totals(a)
     counts = materialize(count_umis(a.where(F.col("gene_id").isNotNull())))
     per_barcode = materialize(barcode_molecules(counts))
     calls = call_cells(per_barcode, expected_cells)

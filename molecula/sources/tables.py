@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Input tables the operators read, each stored as `<root>/<name>.parquet`.
 TABLE_NAMES = (
     "seq_runs", "sheet_rows", "seq_reads", "genes", "genome_refs",
-    "delivery_requests", "project_files",
+    "delivery_requests", "project_files", "cell_labels",
 )
 
 
@@ -78,3 +78,7 @@ class Tables:
     @property
     def project_files(self) -> DataFrame:
         return self.load("project_files")
+
+    @property
+    def cell_labels(self) -> DataFrame:
+        return self.load("cell_labels")
