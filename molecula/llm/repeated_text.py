@@ -11,6 +11,11 @@ The suffixes are merge-sorted. Hashes of all prefixes of the text give the
 hash of any span, a binary search over them gives the common extension of two
 suffixes, so one comparison takes a logarithmic number of steps. Equal
 neighbours are verified byte by byte.
+
+A passage that many documents quote in different surroundings gives one gram
+very many contexts. These are dealt to tasks by their own hash, and then cut
+into their strings, which are dealt by their text, so that no task gets all of
+them. Strings that are equal within a task are reduced to one before that.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +37,9 @@ WINDOW = 1 << 21
 _PLACES = np.uint64((1 << 26) - 1)  # bits that hold a place in the text
 # Contexts that a task compares at a time.
 CONTEXTS = 20_000
+# A gram with so many contexts in one batch is dealt by context. Marks in place of a span's end
+# say that a context is dealt so, or that a gram has such contexts elsewhere.
+CROWD, DEALT, ELSEWHERE = 64, -1, -2
 _LAST = (1 << 63) - 1
 SPANS = "gram long, context long, doc long, copy long, place long, end long"
 
@@ -95,7 +104,13 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = (start << 14) | ((n - 1) << 7) | shift
         first, repeats = np.zeros((2, len(order)), bool)
         first[order], repeats[order] = _firsts(~same, np.stack([doc[row], copy[row], place], axis=1)[order])
-        yield _rows(gram[first], context[first], doc[row[first]], copy[row[first]], place[first])
+        _, kind, n_contexts = np.unique(gram[first], return_inverse=True, return_counts=True)
+        crowded = n_contexts[kind] >= CROWD
+        open_ = _rows(gram[first], context[first], doc[row[first]], copy[row[first]], place[first], np.full(len(kind), DEALT))
+        yield open_.set_column(5, "end", pc.if_else(pa.array(crowded), open_["end"], pa.scalar(None, pa.int64())))
+        elsewhere = np.unique(gram[first][crowded])
+        nothing = np.zeros(len(elsewhere), np.int64)
+        yield _rows(elsewhere, nothing, nothing, nothing, nothing, nothing + ELSEWHERE)
         start, end, row = start[repeats], (start + n - 1 + LENGTH)[repeats], row[repeats]
         yield _removed(doc, copy, row, start, end)
 
@@ -120,35 +135,36 @@ def _removed(doc: np.ndarray, copy: np.ndarray, row: np.ndarray, start: np.ndarr
 
 def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of contexts sorted by gram, context and place: removes repeats, drops single ones, passes on the rest."""
-    last = np.zeros((0, 5), np.int64)  # the latest first occurrence of a context
+    last = np.zeros((0, 6), np.int64)  # the latest first occurrence of a context
     alone = True  # whether no other context of its gram came before it
     for batch in batches:
-        done = batch["end"].is_valid().to_numpy(zero_copy_only=False)
+        end = batch["end"].fill_null(0).to_numpy()
+        done = end > 0
         if done.any():
             yield batch.filter(pa.array(done))
-        rows = np.stack([batch[c].to_numpy() for c in ("gram", "context", "doc", "copy", "place")], axis=1)[~done]
+        rows = np.stack([*(batch[c].to_numpy() for c in ("gram", "context", "doc", "copy", "place")), end], axis=1)[~done]
         rows = np.concatenate([last, rows])
         if not len(rows):
             continue
         kind = np.stack([rows[:, 0], rows[:, 1], rows[:, 4] & 16383], axis=1)
         first = np.ones(len(rows), bool)
         first[1:] = (kind[1:] != kind[:-1]).any(axis=1)
-        first, repeated = _firsts(first, rows[:, 2:])
+        first, repeated = _firsts(first, rows[:, 2:5])
         again = rows[repeated]
         if len(again):
             start, n = again[:, 4] >> 14, ((again[:, 4] >> 7) & 127) + 1
             yield _rows(again[:, 0], again[:, 1], again[:, 2], again[:, 3], start, start + n - 1 + LENGTH)
         rows = rows[first]
-        shared = np.zeros(len(rows), bool)
+        shared = rows[:, 5] == DEALT
         same = rows[1:, 0] == rows[:-1, 0]
         shared[1:] |= same
         shared[:-1] |= same
         shared[0] |= not alone
         alone = not shared[-1]
         last, rows, shared = rows[-1:], rows[:-1], shared[:-1]
-        yield _rows(*rows[shared].T.copy())
+        yield _rows(*rows[shared & (rows[:, 5] != ELSEWHERE), :5].T.copy())
     if len(last) and not alone:
-        yield _rows(*last.T.copy())
+        yield _rows(*last[last[:, 5] != ELSEWHERE, :5].T.copy())
 
 
 class Suffixes:
@@ -215,12 +231,17 @@ class Suffixes:
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """Spans of the contexts in `table` whose strings occur in an earlier context of their gram."""
+    """Spans of the contexts in `table` whose strings occur in an earlier context of their gram, and those found before."""
+    names = [x.split()[0] for x in SPANS.split(", ")]
+    done = table.filter(table["end"].is_valid())
+    out = [done.append_column("context", done["gram"]).select(names)]
+    table = table.filter(table["end"].is_null())
+    if not table.num_rows:
+        return out[0]
     table = table.combine_chunks().sort_by([("gram", "ascending"), ("doc", "ascending"), ("copy", "ascending"), ("place", "ascending")])
     key = np.stack([table[c].to_numpy() for c in ("gram", "doc", "copy", "place")], axis=1)
     table = table.filter(pa.array(np.append(True, (key[1:] != key[:-1]).any(axis=1))))  # repeated rows of a document
     gram, doc, copy, place = (table[c].to_numpy() for c in ("gram", "doc", "copy", "place"))
-    out = []
     cuts = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1], [True]]))
     start = 0
     while start < len(cuts) - 1:
@@ -244,15 +265,59 @@ def _compared(table: pa.Table) -> pa.Table:
 
 
 def _context_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each context; contexts of crowded grams are cut into their strings."""
     for batch in batches:
         for k in range(batch.num_rows):
             text = batch["text"][k].as_py().encode()
-            grams, places = (batch["found"][k].values.field(c).to_numpy() for c in ("gram", "place"))
-            start, n = places >> 14, ((places >> 7) & 127) + 1
-            texts = [text[a:b] for a, b in zip(start.tolist(), (start + n - 1 + LENGTH).tolist())]
-            one = np.ones(len(grams), np.int64)
-            yield pa.record_batch({"gram": grams, "doc": one * batch["doc"][k].as_py(), "copy": one * batch["copy"][k].as_py(),
-                                   "place": places, "text": pa.array(texts, pa.binary())})
+            found = batch["found"][k].values
+            for part in (found.slice(i, CONTEXTS) for i in range(0, len(found), CONTEXTS)):
+                gram, place, crowded = (part.field(c).to_numpy(zero_copy_only=False) for c in ("gram", "place", "crowded"))
+                n = ((place >> 7) & 127) + 1
+                times = np.where(crowded, n, 1)
+                of = np.repeat(np.arange(len(n)), times)
+                index = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
+                start, n = (place >> 14)[of] + index, np.where(crowded, 1, n)[of]
+                texts = [text[a:b] for a, b in zip(start.tolist(), (start + n - 1 + LENGTH).tolist())]
+                one = np.ones(len(of), np.int64)
+                yield pa.record_batch({
+                    "gram": gram[of], "doc": one * batch["doc"][k].as_py(), "copy": one * batch["copy"][k].as_py(),
+                    "place": (start << 14) | ((n - 1) << 7) | ((place & 127)[of] - index), "end": pa.nulls(len(of), pa.int64()),
+                    "text": pa.array(texts, pa.binary()), "crowded": crowded[of]})
+
+
+def _first_strings(strings: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The first of each kind of equal strings, and the spans of the others."""
+    text = np.frombuffer(b"".join(strings["text"].to_pylist()), f"S{LENGTH}")
+    gram, doc, copy, place = (strings[c].to_numpy() for c in ("gram", "doc", "copy", "place"))
+    _, kind = np.unique(text, return_inverse=True)
+    order = np.lexsort((place, copy, doc, place & 127, gram, kind))
+    key = np.stack([kind, gram, place & 127], axis=1)[order]
+    new = np.append(True, (key[1:] != key[:-1]).any(axis=1))
+    first, repeats = _firsts(new, np.stack([doc, copy, place], axis=1)[order])
+    yield from strings.take(pa.array(order[first])).to_batches()
+    again = order[repeats]
+    owners, row = np.unique(np.stack([doc[again], copy[again]], axis=1), axis=0, return_inverse=True)
+    start = place[again] >> 14
+    by_row = np.lexsort((start, row))
+    spans = _removed(owners[:, 0], owners[:, 1], row[by_row], start[by_row], start[by_row] + LENGTH)
+    yield pa.record_batch([*(spans[c] for c in ("gram", "doc", "copy", "place", "end")), pa.nulls(len(spans), pa.binary()),
+                           pa.array(np.zeros(len(spans), bool))], strings.schema.names)
+
+
+def _compared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What has to be compared between tasks, and spans that need no more comparison."""
+    waiting, size = [], 0
+    for part in _context_texts(batches):
+        yield part.filter(pc.invert(part["crowded"]))
+        strings = part.filter(part["crowded"])
+        if strings.num_rows:
+            waiting.append(strings)
+            size += strings.num_rows
+        if size >= 10 * CONTEXTS:
+            yield from _first_strings(pa.Table.from_batches(waiting).combine_chunks())
+            waiting, size = [], 0
+    if waiting:
+        yield from _first_strings(pa.Table.from_batches(waiting).combine_chunks())
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,14 +339,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
     """Removes every byte covered by a string of 100 bytes that also starts earlier.
 
     Earlier means in a smaller doc_id, or before in the same document; the
     strings may overlap and are judged on the texts as they are. Texts are
     taken as UTF-8, nulls as empty. A null doc_id counts as the largest. Rows
     that share a doc_id and a text are one document and get the same result;
-    different texts of one doc_id are ordered by their hash.
+    different texts of one doc_id are ordered by their hash. Tasks compare about
+    `contexts` contexts at a time; the result does not depend on it.
 
     Returns one row per input row: doc_id, kept (the remaining bytes),
     n_bytes, n_removed, n_spans (runs removed).
@@ -293,15 +359,20 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     docs = docs.join(several, "doc", "left").select(
         "doc_id", "text", "doc", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0)).alias("copy"))
     found = materialize(docs.select("doc", "copy", "text").mapInArrow(_contexts, SPANS)
-                        .repartition("gram").sortWithinPartitions("gram", "context", F.expr("place & 16383"), "doc", "copy", "place")
+                        .repartition(F.when(F.col("end") == DEALT, F.xxhash64("gram", "context")).otherwise(F.col("gram")))
+                        .sortWithinPartitions("gram", "context", F.expr("place & 16383"), "doc", "copy", "place")
                         .mapInArrow(_settled, SPANS))
     open_ = found.where("end is null")
-    buckets = max(1, open_.count() // CONTEXTS)
-    texts = (open_.groupBy("doc", "copy").agg(F.collect_list(F.struct("gram", "place")).alias("found"))
+    # At most one gram for every so many contexts.
+    crowded = materialize(open_.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > contexts).select("gram", F.lit(True).alias("crowded")))
+    open_ = open_.join(crowded, "gram", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    parts = open_.agg(F.sum(F.expr("if(crowded, (shiftright(place, 7) & 127) + 1, 1)"))).first()[0] or 0
+    texts = (open_.groupBy("doc", "copy").agg(F.collect_list(F.struct("gram", "place", "crowded")).alias("found"))
              .join(docs, ["doc", "copy"])
              .select("doc", "copy", "text", "found")
-             .mapInArrow(_context_texts, "gram long, doc long, copy long, place long, text binary"))
-    compared = (texts.withColumn("bucket", F.pmod("gram", F.lit(buckets)))
+             .mapInArrow(_compared_texts, "gram long, doc long, copy long, place long, end long, text binary, crowded boolean"))
+    dealt = F.when(F.col("crowded"), F.xxhash64("text")).otherwise(F.col("gram"))
+    compared = (texts.withColumn("bucket", F.pmod(dealt, F.lit(max(1, parts // contexts)))).drop("crowded")
                 .groupBy("bucket").applyInArrow(_compared, SPANS))
     spans = (found.where("end is not null").unionByName(compared)
              .groupBy("doc", "copy").agg(F.collect_list(F.struct(F.col("place").alias("start"), "end")).alias("spans")))

@@ -33,8 +33,8 @@ def plain_removal(rows, length=100):
     return sorted(out, key=repr)
 
 
-def removed(docs):
-    rows = repeated_text.remove_repeated_text(docs).collect()
+def removed(docs, **sizes):
+    rows = repeated_text.remove_repeated_text(docs, **sizes).collect()
     return sorted(((r[0], r[2], r[3], r[4], hashlib.sha256(r[1]).hexdigest()) for r in rows), key=repr)
 
 
@@ -49,9 +49,24 @@ def test_repeated_text_of_small_rows(spark):
         rows.append((i, text[:at] + rnd.choice(["", "!", "new"]) + text[at:]))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, place int").repartition(5)
     assert removed(docs) == plain_removal(rows)
+    assert removed(docs, contexts=3) == plain_removal(rows)
     assert removed(docs.limit(0)) == []
 
 
+def test_passage_quoted_by_every_document(spark):
+    rnd = random.Random(8)
+    passage = "".join(rnd.choices("abcdefgh ", k=140))
+    around = lambda: "".join(rnd.choices("ijklmnop ", k=rnd.randrange(0, 90)))
+    # Some surroundings are shared for a few letters, so that strings across the passage's ends repeat too.
+    rows = [(i, around() + rnd.choice(["", "x", "xyz" * 9]) + passage + rnd.choice(["", "q", "qrs" * 12]) + around()) for i in range(700)]
+    rows += rows[:5]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = sorted(plain_removal(rows[:700]), key=repr)
+    found = removed(docs, contexts=100)
+    assert sorted(set(found), key=repr) == expected and len(found) == 705
+    assert removed(docs) == found
+
+
 def test_repeated_rows_are_one_document(spark):
     text = "".join(map(str, range(200)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
