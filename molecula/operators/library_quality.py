@@ -4,14 +4,14 @@ come from one spot of the flowcell rather than from amplification.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molecula.operators.cells import SAMPLE_KEYS, barcode_molecules, read_totals
 from molecula.operators.components import components
 from molecula.operators.demux import DEMUX_CTES, assigned_reads
 from molecula.operators.matrix import count_umis
-from molecula.operators.reuse import materialize
+from molecula.operators.reuse import discard, materialize
 from molecula.operators.sheets import usable_rows
 
 # Least shares that a library needs, and the largest share of mitochondrial molecules.
@@ -76,6 +76,24 @@ _TILE = [*MOLECULE, "lane", "tile"]
 _SQUARE = [*_TILE, "cx", "cy"]
 
 
+def _blocks(places: DataFrame) -> DataFrame:
+    """Places with `first`, true for one place of each block, and `open`, true if the block may hold several spots.
+
+    A gap of more than SPOT_DISTANCE in x parts the places of a tile, and such
+    a gap in y parts those again, so no spot reaches into two blocks. A block
+    no wider and no higher than SPOT_DISTANCE is a single spot.
+    """
+    gap = lambda c, w: F.coalesce((F.col(c) - F.lag(c).over(w) > SPOT_DISTANCE).cast("int"), F.lit(0))
+    tile = Window.partitionBy(*_TILE)
+    by_x, by_y = tile.orderBy("x"), Window.partitionBy(*_TILE, "column").orderBy("y", "x")
+    block = Window.partitionBy(*_TILE, "column", "block")
+    wide = lambda c: F.max(c).over(block) - F.min(c).over(block) > SPOT_DISTANCE
+    parted = (places.withColumn("gap", gap("x", by_x)).withColumn("column", F.sum("gap").over(by_x))
+              .withColumn("gap", gap("y", by_y)).withColumn("block", F.sum("gap").over(by_y.rowsBetween(Window.unboundedPreceding, 0))))
+    return (parted.withColumn("open", F.coalesce(wide("x") | wide("y"), F.lit(False)))
+            .withColumn("first", F.row_number().over(block.orderBy("y", "x")) == 1).drop("gap", "column", "block"))
+
+
 def _library_size(spots: Column, molecules: Column) -> Column:
     """The L for which L × (1 - exp(-spots / L)) equals `molecules`.
 
@@ -93,9 +111,11 @@ def optical_duplicates(reads: DataFrame, sheet: DataFrame) -> DataFrame:
 
     Copies of a molecule on one lane and tile share a spot if they lie near
     each other, or are connected by others that do. A read whose name has no
-    valid place is a spot of its own. Places are gathered in squares whose
-    places are all near each other, so only squares are linked, and a molecule
-    with very many copies costs no more per copy than others.
+    valid place is a spot of its own. Places are told apart by gaps in x and
+    in y first, which settles nearly all of them (`_blocks`). Those of larger
+    blocks are gathered in squares whose places are all near each other, so
+    only squares are linked, and a molecule with very many copies costs no
+    more per copy than others.
 
     Returns run_id, sample, reads, spots, molecules, optical_share (reads
     beyond the first of a spot) and library_size (null if no molecule was
@@ -105,24 +125,26 @@ def optical_duplicates(reads: DataFrame, sheet: DataFrame) -> DataFrame:
     part = lambda i: F.get(name, F.lit(i))
     placed = (F.size(name) == 7) & part(5).rlike(COORDINATE) & part(6).rlike(COORDINATE)
     where_ = lambda c: F.when(placed, c)
-    copies = (assigned_reads(reads, sheet, mapped_only=True).select(*MOLECULE, "read_id").dropDuplicates(["run_id", "read_id"])
-              .select(*MOLECULE, where_(part(3)).alias("lane"), where_(part(4)).alias("tile"),
-                      where_(part(5)).try_cast("long").alias("x"), where_(part(6)).try_cast("long").alias("y")))
+    # Copies of one tile are brought together once, and all steps up to the blocks use that.
+    copies = (assigned_reads(reads, sheet, mapped_only=True)
+              .select(*MOLECULE, where_(part(3)).alias("lane"), where_(part(4)).alias("tile"), "read_id")
+              .repartition(*_TILE).distinct()
+              .select(*_TILE, where_(part(5)).try_cast("long").alias("x"), where_(part(6)).try_cast("long").alias("y")))
+    places = materialize(_blocks(copies.groupBy(*_TILE, "x", "y").agg(F.count("*").alias("copies"))))
+    # A block counts at its first place; the squares of open blocks are added below.
+    spots = F.sum(F.when(F.col("x").isNull(), F.col("copies")).when(F.col("first") & ~F.col("open"), 1).otherwise(0))
+    total = materialize(places.groupBy(*MOLECULE).agg(F.sum("copies").alias("copies"), spots.alias("spots"))
+                        .groupBy(*SAMPLE_KEYS).agg(F.sum("copies").alias("reads"), F.sum("spots").alias("spots"), F.count("*").alias("molecules")))
     side = SPOT_DISTANCE + 1
-    places = materialize(copies.groupBy(*_TILE, "x", "y").agg(F.count("*").alias("copies"))
-                         .withColumn("cx", F.floor(F.col("x") / side)).withColumn("cy", F.floor(F.col("y") / side)))
-    squares = materialize(places.groupBy(*_SQUARE).agg(
-        F.sum("copies").alias("copies"), *(f(c).alias(f"{n}_{c}") for c in "xy" for n, f in (("min", F.min), ("max", F.max)))))
-    # Most molecules have one square and need no links.
-    several = squares.where("cx is not null").groupBy(*_TILE).agg(F.count("*").alias("n")).where("n > 1").select(*_TILE)
-    several = materialize(several)
-    linked = materialize(_merged_squares(squares.join(several, _TILE, "left_semi"), places.join(several, _TILE, "left_semi")))
+    crowded = materialize(places.where("open").select(*_TILE, "x", "y", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy")))
+    discard(places)
+    squares = materialize(crowded.groupBy(*_SQUARE).agg(*(f(c).alias(f"{n}_{c}") for c in "xy" for n, f in (("min", F.min), ("max", F.max)))))
+    linked = materialize(_merged_squares(squares, crowded))
     merged = (components(linked).where("node != component")
-              .groupBy(F.col("node.run_id").alias("run_id"), F.col("node.sample").alias("sample")).agg(F.count("*").alias("merged")))
-    spots = F.sum(F.when(F.col("cx").isNull(), F.col("copies")).otherwise(1))
-    per_molecule = squares.groupBy(*MOLECULE).agg(F.sum("copies").alias("copies"), spots.alias("spots"))
-    total = (per_molecule.groupBy(*SAMPLE_KEYS).agg(F.sum("copies").alias("reads"), F.sum("spots").alias("spots"), F.count("*").alias("molecules"))
-             .join(merged, SAMPLE_KEYS, "left").withColumn("spots", F.col("spots") - F.coalesce("merged", F.lit(0))))
+              .groupBy(F.col("node.run_id").alias("run_id"), F.col("node.sample").alias("sample")).agg((-F.count("*")).alias("more")))
+    more = (squares.groupBy(*SAMPLE_KEYS).agg(F.count("*").alias("more")).unionByName(merged)
+            .groupBy(*SAMPLE_KEYS).agg(F.sum("more").alias("more")))
+    total = total.join(more, SAMPLE_KEYS, "left").withColumn("spots", F.col("spots") + F.coalesce("more", F.lit(0)))
     return total.select(*SAMPLE_KEYS, "reads", "spots", "molecules",
                         ((F.col("reads") - F.col("spots")) / F.col("reads")).alias("optical_share"),
                         _library_size(F.col("spots"), F.col("molecules")).alias("library_size"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from molecula.operators import library_quality
 from molecula.operators.demux import assigned_reads
 from molecula.operators.library_quality import optical_duplicates
 from molecula.sources.tables import Tables
@@ -87,3 +88,16 @@ def test_crowded_molecules(spark):
     found = {r["sample"]: r for r in _check(spark.createDataFrame(reads, READS), sheet)}
     assert 3 < found["s"].spots < found["s"].reads
     assert found["single"].library_size is None
+
+
+def test_only_crowded_places_are_linked(spark, monkeypatch):
+    """Made-up pairs of copies, near each other or far apart, need no links; a bent chain of three does."""
+    linked = []
+    link = library_quality._merged_squares
+    monkeypatch.setattr(library_quality, "_merged_squares", lambda squares, places: linked.append(squares.count()) or link(squares, places))
+    sheet = spark.createDataFrame([(1, 1, "1", "s", "i")], SHEET)
+    read = lambda umi, x, y: (1, f"m:1:f:1:7:{x}:{y}", "1", "i", "ACGT", umi, "g")
+    pairs = [read("A", 0, 0), read("A", 2500, 2501), read("B", 2400, 9), read("B", 2600, 9), read("C", 5, 5), read("C", 5, 2490)]
+    _check(spark.createDataFrame(pairs, READS), sheet)
+    _check(spark.createDataFrame(pairs + [read("D", 1, 1), read("D", 2499, 1), read("D", 4000, 2400)], READS), sheet)
+    assert linked == [0, 2]
