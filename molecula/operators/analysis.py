@@ -3,8 +3,8 @@ principal components, k-means clusters, a 2-D embedding and marker genes.
 
 Every step runs for all groups at once — a group is a sample (keys
 run_id, sample; cells are barcodes) or a run's combined matrix (key run_id;
-cells are cell ids) — so there is no driver loop over samples and no task
-ever holds a whole sample:
+cells are cell ids) — so there is no driver loop over samples, and no task
+ever holds a group of unbounded size:
 
 - Normalization scales each cell to counts per 10,000 molecules and takes
   log1p; a window over one cell's genes is bounded by the annotation.
@@ -17,10 +17,11 @@ ever holds a whole sample:
   sum over its cells with map-side partial aggregation; its eigenvectors
   are computed from that small matrix alone (one row per group), and cells
   are projected onto them with array expressions.
-- k-means (Lloyd's algorithm) starts from k-means++ seeds, drawn for all
-  groups at once with hashed exponential keys (one pass per seed), and
-  iterates on a table of centers (k rows per group). Each iteration is
-  one pass over the cells' components, joined 1:1 to their group's
+- k-means (Lloyd's algorithm) starts from k-means++ seeds, drawn with hashed
+  exponential keys. Groups of up to TASK_POINTS cells, a few numbers each, are
+  clustered by one task per group. Larger ones are seeded together (one pass
+  per seed) and iterate on a table of centers (k rows per group): each iteration
+  is one pass over the cells' components, joined 1:1 to their group's
   centers, and a group leaves the iterations once its centers settle. The
   centers are written as a table each round: Spark then knows how small they
   are when it joins them, and a lost executor does not replay earlier rounds.
@@ -50,6 +51,7 @@ DIMS = 32              # width of the random projection
 N_COMPONENTS = 10      # principal components kept
 K = 6                  # clusters per group
 TOL = 1e-6
+TASK_POINTS = 100_000  # most cells of a group that one task clusters, about 30 MB
 SEED = 42
 
 
@@ -112,15 +114,11 @@ def sketch(expr: DataFrame, hvg: DataFrame, cells: DataFrame, group_keys: list[s
     Cells without variable-gene expression get a zero vector."""
     cell = [*group_keys, cell_col]
     scale = 1.0 / math.sqrt(dims)
+    sign = lambda j: F.xxhash64("gene_id", F.lit(seed), F.lit(j)).bitwiseAND(1) == 0
+    # A cell's genes are brought together as they are, not as `dims` values each.
     v = (expr.join(hvg, [*group_keys, "gene_id"])
-             .select(*cell, "gene_id", (F.col("expr") / F.col("sd")).alias("_v")))
-    signs = F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda j: F.when(F.xxhash64("gene_id", F.lit(seed), j).bitwiseAND(1) == 0, scale)
-                   .otherwise(-scale) * F.col("_v"))
-    summed = (v.select(*cell, array_to_vector(signs).alias("_p"))
-               .groupBy(*cell).agg(Summarizer.sum(F.col("_p")).alias("_s"))
-               .select(*cell, vector_to_array("_s").alias("y")))
+             .select(*cell, "gene_id", (F.col("expr") / F.col("sd") * scale).alias("_v")).repartition(*cell))
+    summed = v.groupBy(*cell).agg(F.array(*(F.sum(F.when(sign(j), F.col("_v")).otherwise(-F.col("_v"))) for j in range(dims))).alias("y"))
     zeros = F.array_repeat(F.lit(0.0), dims)
     return (cells.join(summed, cell, "left")
                  .select(*cell, F.coalesce("y", zeros).alias("y")))
@@ -222,12 +220,8 @@ def _seed_centers(pts: DataFrame, group_keys: list[str], k: int, seed: int) -> D
     """
     cell = [c for c in pts.columns if c not in group_keys and c != "pcs"]
 
-    def uniform(draw: int):
-        bits = F.xxhash64(*cell, F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1))
-        return (bits.cast("double") + 0.5) / float(1 << 53)
-
     def drawn(weighted: DataFrame, draw: int, weight) -> DataFrame:
-        key = -F.log(uniform(draw)) / weight
+        key = -F.log(_uniform(cell, seed, draw)) / weight
         return (weighted.where(weight > 0).groupBy(*group_keys)
                         .agg(F.min_by("pcs", key).alias("center"))
                         .select(*group_keys, F.lit(draw).alias("cluster"), "center"))
@@ -242,21 +236,46 @@ def _seed_centers(pts: DataFrame, group_keys: list[str], k: int, seed: int) -> D
     return centers
 
 
-def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
-           tol: float = TOL, seed: int = SEED) -> DataFrame:
-    """Points (group…, cell…, pcs) with `cluster`, numbered from 1 by
-    cluster size (largest first, ties by seeding order).
+def _uniform(cell: list[str], seed: int, draw: int):
+    """A number between 0 and 1 hashed from the cell, the same on any partitioning."""
+    bits = F.xxhash64(*cell, F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1))
+    return (bits.cast("double") + 0.5) / float(1 << 53)
+
+
+def _nearest(at: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.argmin([((at - c) ** 2).sum(axis=1) for c in centers], axis=0)
+
+
+def _cluster_group(k: int, tol: float):
+    """The seeding of `_seed_centers` and the rounds of `_rounds` for the points of one group."""
+    def run(points: pd.DataFrame) -> pd.DataFrame:
+        at, drawn = np.stack(points["pcs"]), np.stack(points["_draws"])
+        chosen, weight = [], np.ones(len(at))
+        while len(chosen) < k and (weight > 0).any():
+            key = np.full(len(at), np.inf)
+            np.divide(-np.log(drawn[:, len(chosen)]), weight, out=key, where=weight > 0)
+            distance = ((at - at[np.argmin(key)]) ** 2).sum(axis=1)
+            weight = np.minimum(weight, distance) if chosen else distance
+            chosen.append(at[np.argmin(key)])
+        centers, numbers, settled = np.array(chosen), np.arange(len(chosen)), False
+        while not settled:
+            own = _nearest(at, centers)
+            n = np.bincount(own, minlength=len(centers))
+            held = n > 0
+            means = np.stack([np.bincount(own, column, len(centers)) for column in at.T], axis=1)[held] / n[held, None]
+            settled = held.all() and ((means - centers[held]) ** 2).sum() <= tol
+            centers, numbers = means, numbers[held]
+        return points.drop(columns="_draws").assign(cluster=numbers[_nearest(at, centers)])
+    return run
 
-    Centers are seeded by k-means++ (`_seed_centers`); a cluster that
-    loses all its points is dropped. Rounds end when all groups have settled.
-    """
-    pts = materialize(points.where(F.size("pcs") > 0))
-    seeded = _seed_centers(pts, group_keys, k, seed)
+
+def _rounds(pts: DataFrame, group_keys: list[str], k: int, tol: float, seed: int) -> DataFrame:
+    """Points with their cluster, each round being a pass over the points of all groups."""
     # Each group converges on its own: once its centers move no more than
     # `tol` in total and none is dropped, it is marked done and its points
     # leave the rounds, so a group's clusters never depend on which other
     # groups were clustered with it.
-    centers = seeded.withColumn("done", F.lit(False))
+    centers = _seed_centers(pts, group_keys, k, seed).withColumn("done", F.lit(False))
     in_group = Window.partitionBy(*group_keys)
     while not centers.where(~F.col("done")).isEmpty():
         active = centers.where(~F.col("done")).drop("done")
@@ -266,7 +285,29 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
         stepped = (_step(pts, active, group_keys).join(before, group_keys)
                    .select(*group_keys, "cluster", "center", settled.alias("done")))
         centers = materialize(centers.where("done").unionByName(stepped))
-    assigned = _assign(pts, centers.drop("done"), group_keys)
+    return _assign(pts, centers.drop("done"), group_keys)
+
+
+def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
+           tol: float = TOL, seed: int = SEED, task_points: int = TASK_POINTS) -> DataFrame:
+    """Points (group…, cell…, pcs) with `cluster`, numbered from 1 by
+    cluster size (largest first, ties by seeding order).
+
+    Centers are seeded by k-means++ (`_seed_centers`); a cluster that
+    loses all its points is dropped. Rounds end when all groups have settled.
+    A group of at most `task_points` goes through all its rounds in one task;
+    larger ones stay distributed, and each of their rounds is a job.
+    """
+    pts = materialize(points.where(F.size("pcs") > 0))
+    cell = [c for c in pts.columns if c not in group_keys and c != "pcs"]
+    large = materialize(group_sizes(pts, group_keys).where(F.col("n_cells") > task_points).select(*group_keys))
+    draws = F.array(*(_uniform(cell, seed, draw) for draw in range(k)))
+    schema = T.StructType([*pts.schema.fields, T.StructField("cluster", T.IntegerType())])
+    assigned = (pts.join(large, group_keys, "left_anti").withColumn("_draws", draws)
+                .groupBy(*group_keys).applyInPandas(_cluster_group(k, tol), schema))
+    if not large.isEmpty():
+        assigned = assigned.unionByName(_rounds(materialize(pts.join(large, group_keys, "left_semi")), group_keys, k, tol, seed))
+    assigned = materialize(assigned)
     sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
     labels = sizes.select(*group_keys, "cluster", F.row_number().over(order).alias("_label"))
@@ -414,6 +455,7 @@ def reanalyze_combined(combined: DataFrame, cells: DataFrame | None = None,
     m = combined
     if cells is not None:
         m = m.join(cells.select("run_id", "cell_id"), ["run_id", "cell_id"], "left_semi")
+    m = materialize(m)
     library = m.select("run_id", "cell_id", "sample").distinct()
     _, pcs = analyze(m, RUN_GROUP, "cell_id", genes, n_genes, dims, n_components, seed)
     pcs = materialize(pcs)

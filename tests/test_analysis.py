@@ -241,3 +241,15 @@ def test_kmeans_does_not_depend_on_partitioning(spark):
     seven = {r.barcode: r.cluster for r in analysis.kmeans(df.repartition(7), GROUP, k=4).collect()}
     assert one == seven
     assert len(set(one.values())) == 4
+
+
+def test_groups_clustered_in_one_task_equal_distributed_rounds(spark, monkeypatch):
+    """Made-up points without clear clusters, which take many rounds, and groups of fewer points than clusters."""
+    rng = np.random.default_rng(5)
+    rows = [(1, s, f"{s}{i}", [float(v) for v in rng.normal(size=3)]) for s, n in (("A", 150), ("B", 90), ("C", 2)) for i in range(n)]
+    rows += [(1, "D", f"D{i}", [1.0, 1.0, float(i % 2)]) for i in range(5)]
+    df = spark.createDataFrame(rows, "run_id bigint, sample string, barcode string, pcs array<double>")
+    spread = {(r.sample, r.barcode): r.cluster for r in analysis.kmeans(df, GROUP, k=4, task_points=100).collect()}
+    monkeypatch.setattr(analysis, "_rounds", None)
+    assert len(spread) == len(rows)
+    assert {(r.sample, r.barcode): r.cluster for r in analysis.kmeans(df, GROUP, k=4).collect()} == spread
