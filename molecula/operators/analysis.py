@@ -14,7 +14,7 @@ ever holds a group of unbounded size:
   vector of `dims` entries (a random projection, which preserves distances
   between cells up to a small distortion), so each non-zero emits `dims`
   values and each cell sums them. Each group's dims × dims covariance is a
-  sum over its cells with map-side partial aggregation; its eigenvectors
+  sum over parts of bounded size of its cells; its eigenvectors
   are computed from that small matrix alone (one row per group), and cells
   are projected onto them with array expressions.
 - k-means (Lloyd's algorithm) starts from k-means++ seeds, drawn with hashed
@@ -51,6 +51,7 @@ DIMS = 32              # width of the random projection
 N_COMPONENTS = 10      # principal components kept
 K = 6                  # clusters per group
 TOL = 1e-6
+PART_CELLS = 20_000    # cells whose products are summed at a time
 TASK_POINTS = 100_000  # most cells of a group that one task clusters, about 30 MB
 SEED = 42
 
@@ -154,19 +155,35 @@ def _eigen(group_keys: list[str], n_components: int):
     return run
 
 
+def _moments_schema(keys: T.StructType) -> T.StructType:
+    return T.StructType([*keys.fields, T.StructField("n", T.LongType()),
+                         T.StructField("total", T.ArrayType(T.DoubleType())),
+                         T.StructField("outer", T.ArrayType(T.DoubleType()))])
+
+
+def _moments(group_keys: list[str]):
+    """Number, sum and summed outer products of the `y` of some of a group's cells."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        y = np.stack(part["y"])
+        return part[group_keys].head(1).assign(n=len(y), total=[y.sum(axis=0)], outer=[(y.T @ y).ravel()])
+    return run
+
+
 def principal_components(points: DataFrame, group_keys: list[str], cell_col: str,
                          n_components: int = N_COMPONENTS) -> DataFrame:
     """(group…, cell, pcs): each cell's coordinates on its group's top
     principal components of `y`. Cells of groups of fewer than 3, which have
     none, lie at 0."""
     cell = [*group_keys, cell_col]
-    outer = F.flatten(F.transform("y", lambda a: F.transform("y", lambda b: a * b)))
-    stats = (points.groupBy(*group_keys)
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        vector_to_array(Summarizer.mean(array_to_vector("y"))).alias("mean"),
-                        vector_to_array(Summarizer.sum(array_to_vector(outer))).alias("outer"))
-                   .where(F.col("n") >= 3))
+    points = materialize(points)
     keys = T.StructType([points.schema[k] for k in group_keys])
+    parts = group_sizes(points, group_keys).select(*group_keys, F.ceil(F.col("n_cells") / PART_CELLS).alias("_parts"))
+    dealt = points.join(parts, group_keys).select(*group_keys, F.pmod(F.xxhash64(cell_col), "_parts").alias("_part"), "y")
+    moments = dealt.groupBy(*group_keys, "_part").applyInPandas(_moments(group_keys), _moments_schema(keys))
+    total = lambda c: vector_to_array(Summarizer.sum(array_to_vector(c)))
+    stats = (moments.groupBy(*group_keys).agg(F.sum("n").alias("n"), total("total").alias("total"), total("outer").alias("outer"))
+                    .where(F.col("n") >= 3)
+                    .select(*group_keys, "n", F.transform("total", lambda x: x / F.col("n")).alias("mean"), "outer"))
     eig = stats.mapInPandas(_eigen(group_keys, n_components), _eigen_schema(keys))
     centered = F.zip_with("y", "center", lambda a, b: a - b)
     origin = F.array_repeat(F.lit(0.0), n_components)
