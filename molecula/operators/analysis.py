@@ -363,11 +363,13 @@ def with_adjusted_p(tested: DataFrame, family: list[str], name: str) -> DataFram
     """Add `name`: `p_value` after Benjamini–Hochberg adjustment over the genes
     of each `family`, the least of p × m / rank over its rank and all higher ones."""
     whole = Window.partitionBy(*family)
-    ranked = whole.orderBy(F.asc_nulls_last("p_value"), "gene_id")
-    tail = ranked.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    scaled = F.col("p_value") * F.count("p_value").over(whole) / F.row_number().over(ranked)
+    # From the highest rank down, the minimum is a running one; a frame up to the end starts anew for every row.
+    down = whole.orderBy(F.desc_nulls_first("p_value"), F.desc("gene_id"))
+    least = F.min("_scaled").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rank = F.count(F.lit(1)).over(whole) - F.row_number().over(down) + 1
+    scaled = F.col("p_value") * F.count("p_value").over(whole) / rank
     return (tested.withColumn("_scaled", scaled)
-                  .withColumn(name, F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.min("_scaled").over(tail))))
+                  .withColumn(name, F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), least)))
                   .drop("_scaled"))
 
 

@@ -253,3 +253,12 @@ def test_groups_clustered_in_one_task_equal_distributed_rounds(spark, monkeypatc
     monkeypatch.setattr(analysis, "_rounds", None)
     assert len(spread) == len(rows)
     assert {(r.sample, r.barcode): r.cluster for r in analysis.kmeans(df, GROUP, k=4).collect()} == spread
+
+
+def test_adjustment_passes_over_a_family_once(spark, capsys):
+    tested = spark.createDataFrame([("a", "g1", 0.01), ("a", "g2", 0.5), ("a", "g3", None), ("a", "g4", 0.02)],
+                                   "family string, gene_id string, p_value double")
+    adjusted = analysis.with_adjusted_p(tested, ["family"], "p_adj")
+    adjusted.explain()
+    assert "currentrow$(), unboundedfollowing$()" not in capsys.readouterr().out
+    assert {r.gene_id: r.p_adj for r in adjusted.collect()} == pytest.approx({"g1": 0.03, "g2": 0.5, "g3": None, "g4": 0.03})
