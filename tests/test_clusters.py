@@ -49,3 +49,9 @@ def test_ties_and_copies_keep_the_lowest_center(spark):
     got = cluster_from_top_cells(spark.createDataFrame(rows, MATRIX)).collect()
     assert {tuple(r) for r in got} == plain_clusters(rows)
     assert cluster_from_top_cells(spark.createDataFrame([], MATRIX)).collect() == []
+
+
+def test_large_samples_get_the_same_clusters(spark):
+    matrix = catalog.filtered_matrix(spark, data_dir("sf0.001"))
+    whole, mixed = (cluster_from_top_cells(matrix, task_entries=n).collect() for n in (10**9, 200))
+    assert sorted(whole) == sorted(mixed) != []
