@@ -5,8 +5,9 @@ Each sequence is expanded into its L masked forms (position i replaced by a
 marker); sequences sharing a masked form are neighbours. A masked group can
 hold at most one sequence per base at the masked position, so every group
 has at most five members: the neighbour search is a bounded aggregation,
-never an all-pairs comparison, and the expansion multiplies rows by the
-sequence length only.
+never an all-pairs comparison. Neighbours also share the half without the
+differing position. So a sequence is shuffled twice, once by either half, and
+its masked forms are made where they are grouped.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from molecula.operators.components import components
 from molecula.operators.demux import assigned_reads
 from molecula.operators.matrix import MATRIX_KEYS
 from molecula.operators.reuse import discard, materialize
+from molecula.operators.spread import gathered
 
 _MASK = "\u0000"
 
@@ -34,8 +36,13 @@ def _masked(seq: str) -> tuple[F.Column, F.Column]:
 
 def _neighbour_groups(items: DataFrame, keys: list[str], seq: str, weight: str) -> DataFrame:
     """(keys…, members): the sequences that differ in one same position, as structs of weight and sequence."""
-    expanded = items.select(*keys, F.explode(_masked(seq)).alias("_m"), F.struct(weight, seq).alias("_own"))
-    return (expanded.groupBy(*keys, F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
+    middle = F.floor(F.length(seq) / 2).cast("int")
+    shared = F.when(F.col("_front"), F.substring(seq, F.lit(1), middle)).otherwise(F.substring(seq, middle + 1, F.length(seq)))
+    placed = (items.select(*keys, weight, seq, F.explode(F.array(F.lit(True), F.lit(False))).alias("_front"))
+              .withColumn("_half", shared).repartition(*keys, "_front", "_half"))
+    others = F.filter(_masked(seq), lambda m: (m["pos"] > middle) == F.col("_front"))
+    expanded = placed.select(*keys, "_front", "_half", F.struct(weight, seq).alias("_own"), F.explode(others).alias("_m"))
+    return (expanded.groupBy(*keys, "_front", "_half", F.col("_m.pos").alias("_pos"), F.col("_m.key").alias("_key"))
                     .agg(F.collect_list("_own").alias("members"))
                     .where(F.size("members") > 1))
 
@@ -67,9 +74,12 @@ BARCODE_KEYS = ["run_id", "sample", "barcode"]
 
 
 def reads_per_umi(reads: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Distinct reads per run, sample, barcode, gene (null: none) and UMI."""
-    return (assigned_reads(reads, sheet).select("run_id", "read_id", "sample", "barcode", "gene_id", "umi")
-            .dropDuplicates(["run_id", "read_id"])
+    """Distinct reads per run, sample, barcode, gene (null: none) and UMI.
+
+    Copies of a read have its barcode, so one shuffle brings together both them and the reads of a UMI.
+    """
+    assigned = assigned_reads(reads, sheet).select("run_id", "read_id", "sample", "barcode", "gene_id", "umi")
+    return (gathered(assigned, reads.count(), "run_id", "barcode").distinct()
             .groupBy(*MATRIX_KEYS, "umi").agg(F.count(F.lit(1)).alias("reads")))
 
 
@@ -141,26 +151,31 @@ def merge_umis(umis: DataFrame) -> DataFrame:
 
     Returns run_id, sample, barcode, gene_id, raw_umis, umi_count.
     """
-    totals = umis.groupBy(*MATRIX_KEYS).agg(F.count(F.lit(1)).alias("raw_umis"))
-    several = materialize(umis.join(totals.where("raw_umis > 1"), MATRIX_KEYS, "left_semi"))
+    whole = Window.partitionBy(*MATRIX_KEYS)
+    counted = materialize(umis.withColumn("raw_umis", F.count(F.lit(1)).over(whole))
+                          .withColumn("leads", F.row_number().over(whole.orderBy("umi")) == 1))
     heavier = lambda own: lambda m: (m["umi"] != own["umi"]) & (m["reads"] > 1) & (m["reads"] >= 2 * own["reads"] - 1)
     singles = F.array_min(F.transform(F.filter("members", lambda m: m["reads"] == 1), lambda m: m["umi"]))
-    near = materialize(_neighbour_groups(several, MATRIX_KEYS, "umi", "reads").select(*MATRIX_KEYS, F.explode(F.transform(
+    near = materialize(_neighbour_groups(counted.where("raw_umis > 1"), MATRIX_KEYS, "umi", "reads").select(*MATRIX_KEYS, F.explode(F.transform(
         "members", lambda own: F.struct(own["umi"].alias("umi"), F.exists("members", heavier(own)).alias("absorbed"),
                                         F.when(own["reads"] == 1, singles).alias("twin")))).alias("own")).select(*MATRIX_KEYS, "own.*"))
     node = lambda umi: F.struct(*MATRIX_KEYS, F.col(umi).alias("umi"))
     twins = components(near.where("twin != umi").select(node("umi").alias("a"), node("twin").alias("b")))
-    absorbed = near.where("absorbed").select(*MATRIX_KEYS, "umi").distinct().withColumn("absorbed", F.lit(True))
-    groups = (several.join(absorbed, [*MATRIX_KEYS, "umi"], "left")
+    groups = (near.groupBy(*MATRIX_KEYS, "umi").agg(F.max("absorbed").alias("absorbed"))
               .join(twins.select("node.*", F.col("component.umi").alias("first")), [*MATRIX_KEYS, "umi"], "left")
-              .groupBy(*MATRIX_KEYS, F.coalesce("first", "umi").alias("umi")).agg(F.count("absorbed").alias("absorbed")))
-    merged = groups.groupBy(*MATRIX_KEYS).agg(F.count_if(F.col("absorbed") == 0).alias("umi_count"))
-    return totals.join(merged, MATRIX_KEYS, "left").select(*MATRIX_KEYS, "raw_umis", F.coalesce("umi_count", F.lit(1).cast("long")).alias("umi_count"))
+              .groupBy(*MATRIX_KEYS, F.coalesce("first", "umi").alias("umi"))
+              .agg(F.count(F.lit(1)).alias("umis"), F.max("absorbed").alias("absorbed")))
+    # UMIs without neighbours are molecules of their own.
+    merged = groups.groupBy(*MATRIX_KEYS).agg(F.sum(F.col("umis") - F.when(F.col("absorbed"), 0).otherwise(1)).alias("merged"))
+    totals = counted.where("leads").select(*MATRIX_KEYS, "raw_umis")
+    return (totals.where("raw_umis > 1").join(merged, MATRIX_KEYS, "left")
+            .select(*MATRIX_KEYS, "raw_umis", (F.col("raw_umis") - F.coalesce("merged", F.lit(0))).alias("umi_count"))
+            .unionByName(totals.where("raw_umis = 1").withColumn("umi_count", F.col("raw_umis"))))
 
 
 def merged_umis(reads: DataFrame, sheet: DataFrame) -> DataFrame:
     """`merge_umis` for all assigned reads with a gene, barcodes as written."""
-    return merge_umis(materialize(reads_per_umi(reads, sheet).where("gene_id is not null")))
+    return merge_umis(reads_per_umi(reads, sheet).where("gene_id is not null"))
 
 
 def corrected_matrix(reads: DataFrame, sheet: DataFrame, share: int = 80) -> DataFrame:
@@ -174,12 +189,13 @@ def corrected_matrix(reads: DataFrame, sheet: DataFrame, share: int = 80) -> Dat
     per_umi = materialize(reads_per_umi(reads, sheet))
     barcodes = correct_barcodes(materialize(per_umi.groupBy(*BARCODE_KEYS).agg(F.sum("reads").alias("reads"))))
     moved = barcodes.where("barcode != corrected_barcode").select(*BARCODE_KEYS, "corrected_barcode")
-    repaired = (per_umi.where("gene_id is not null").join(moved, BARCODE_KEYS, "left")
-                .withColumn("barcode", F.coalesce("corrected_barcode", "barcode"))
+    mapped = (per_umi.where("gene_id is not null").join(moved, BARCODE_KEYS, "left")
+              .withColumn("barcode", F.coalesce("corrected_barcode", "barcode")))
+    repaired = (gathered(mapped, per_umi.count(), "run_id", "barcode", "gene_id")
                 .groupBy(*MATRIX_KEYS, "umi").agg(F.sum("reads").alias("reads")))
     molecule = F.sum("reads").over(Window.partitionBy("run_id", "barcode", "gene_id", "umi"))
     kept = repaired.withColumn("all_reads", molecule).where(100 * F.col("reads") >= share * F.col("all_reads")).drop("all_reads")
-    return merge_umis(materialize(kept)).select(*MATRIX_KEYS, "umi_count")
+    return merge_umis(kept).select(*MATRIX_KEYS, "umi_count")
 
 
 def umi_correction(reads: DataFrame, sheet: DataFrame) -> DataFrame:

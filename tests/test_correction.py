@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from molecula.operators.correction import (barcode_correction, correct_barcodes, corrected_matrix, merge_umis, merged_umis,
-                                           umi_correction)
+                                           reads_per_umi, umi_correction)
 from molecula.operators.demux import assigned_reads
 from tests.conftest import data_dir
 
@@ -143,3 +144,9 @@ def test_umis_merge_by_directional_rule(spark):
         roots = sum(1 for u, n in members.items()
                     if _best_parent(u, n, members, lambda p, own: p >= 2 * own - 1) is None)
         assert got[key] == (len(members), roots)
+
+
+def test_reads_of_a_umi_are_counted_in_one_shuffle(spark, capsys):
+    reads_per_umi(*_tables(spark, "sf0.001")).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles if "barcode" in keys or "read_id" in keys] == [["run_id", "barcode"]]
