@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molecula.operators.matrix import count_matrix
+from molecula.operators.demux import DEMUX_CTES, assigned_reads
+from molecula.operators.matrix import count_umis
 from molecula.operators.reuse import materialize
 from molecula.operators.runs import RUN_KEYS_CTE, run_keys
-from molecula.operators.demux import DEMUX_CTES
+from molecula.operators.spread import gathered
 from molecula.sources.sinks import read_partitions, read_table, write_table
 
 OUTPUT_COLUMNS = ["project", "run_id", "sample", "barcode", "gene_id", "umi_count"]
@@ -37,11 +38,14 @@ def latest_project_matrices(runs: DataFrame, sheet: DataFrame, reads: DataFrame)
     """Count matrix of each project's winning run, with its submission time.
 
     Reads and sheet rows of losing runs are dropped by a semi-join on run_id
-    before demultiplexing, so superseded runs cost one scan and no shuffle.
+    before demultiplexing, so superseded runs cost one scan and no shuffle. The
+    winners are stored first: Spark then knows how few they are, and does not
+    gather each run's reads in one task to join them.
     """
-    winners = project_winners(runs)
+    winners = materialize(project_winners(runs))
     won = winners.select("run_id")
-    m = count_matrix(reads.join(won, "run_id", "left_semi"), sheet.join(won, "run_id", "left_semi"))
+    mapped = assigned_reads(reads.join(won, "run_id", "left_semi"), sheet.join(won, "run_id", "left_semi"), mapped_only=True)
+    m = count_umis(gathered(mapped, reads.count(), "run_id", "barcode", "gene_id"))
     return m.join(winners, "run_id").select(*TABLE_COLUMNS)
 
 
@@ -70,7 +74,7 @@ def merge_project_matrices(spark: SparkSession, incoming: DataFrame, table: str,
                               F.struct("_w.submitted_at", "_w.run_id") >= F.struct("_c.submitted_at", "_c.run_id")))
                           .drop("_c"))
     # A row of its own keeps the run's time where it has no counts; reading leaves it out.
-    keep = offered.select("project", "_w.run_id", "_w.submitted_at")
+    keep = materialize(offered.select("project", "_w.run_id", "_w.submitted_at"))
     rows = (incoming.join(keep, ["project", "run_id"], "left_semi").select(*TABLE_COLUMNS)
             .unionByName(keep, allowMissingColumns=True))
     write_table(rows, table, ["project"])

@@ -8,6 +8,7 @@ import pytest
 
 from molecula.operators.spread import TASK_ROWS, gathered
 from molecula.plans.process import process_runs
+from molecula.plans.projects import latest_project_matrices
 from molecula.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -30,7 +31,7 @@ def test_partitions_follow_the_rows(spark):
     assert gathered(rows, 10, "k").count() == 1000
 
 
-@pytest.mark.parametrize("job", [process_runs])
+@pytest.mark.parametrize("job", [process_runs, latest_project_matrices])
 def test_no_task_gathers_a_run_or_sample(spark, job, capsys):
     t = Tables(spark, data_dir("sf0.01"))
     plan = _plan(job(t.seq_runs, t.sheet_rows, t.seq_reads), capsys)
