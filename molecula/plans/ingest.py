@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molecula.operators.spread import gathered
 from molecula.sources.sinks import write_table
 
 READ_TABLE_COLUMNS = ["run_id", "read_id", "lane", "sample_index", "barcode", "umi",
@@ -36,14 +37,15 @@ def run_ingest_job(spark: SparkSession, reads: DataFrame, out: str) -> DataFrame
     """Write the read table under `out/reads`, partitioned by run_id, and the
     quarantined rows under `out/quarantine`.
 
-    Repeated deliveries are removed by an aggregation on (run_id, read_id).
+    Repeated deliveries are removed by an aggregation on (run_id, read_id), in
+    tasks whose number grows with that of the reads.
     The rows are then rebalanced by run so each run is written as few
     files, while adaptive execution splits a very large run over several
     tasks. Partitions are replaced per run, so rerunning over the same input
     (or after a stop) leaves the same rows.
     """
     good, bad = split_quarantine(reads.select(*READ_TABLE_COLUMNS))
-    deduped = good.dropDuplicates(["run_id", "read_id"]).hint("rebalance", "run_id")
+    deduped = gathered(good, reads.count(), "run_id", "read_id").dropDuplicates(["run_id", "read_id"])
     write_table(deduped, posixpath.join(out, "reads"), ["run_id"])
     write_table(bad, posixpath.join(out, "quarantine"))
     loaded = spark.read.parquet(posixpath.join(out, "reads"))

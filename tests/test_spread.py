@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from molecula.operators import spread
 from molecula.operators.spread import TASK_ROWS, gathered
+from molecula.plans.ingest import clean_reads, run_ingest_job
 from molecula.plans.process import process_runs
 from molecula.plans.projects import latest_project_matrices
 from molecula.sources.tables import Tables
@@ -38,3 +40,10 @@ def test_no_task_gathers_a_run_or_sample(spark, job, capsys):
     with_reads = [k for k in _shuffle_keys(plan) if "gene_id" in k]
     assert with_reads and "SortMergeJoin" not in plan
     assert all(k & {"barcode", "cell_id", "_extract_cell_id"} for k in with_reads)
+
+
+def test_many_tasks_load_each_read_once(spark, monkeypatch, tmp_path):
+    reads = Tables(spark, data_dir("sf0.001")).seq_reads
+    monkeypatch.setattr(spread, "TASK_ROWS", 200)
+    loaded = run_ingest_job(spark, reads.union(reads), str(tmp_path))
+    assert sorted(loaded.collect(), key=str) == sorted(clean_reads(reads).collect(), key=str) != []
