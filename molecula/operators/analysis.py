@@ -4,7 +4,9 @@ principal components, k-means clusters, a 2-D embedding and marker genes.
 Every step runs for all groups at once — a group is a sample (keys
 run_id, sample; cells are barcodes) or a run's combined matrix (key run_id;
 cells are cell ids) — so there is no driver loop over samples, and no task
-ever holds a group of unbounded size:
+ever holds a group of unbounded size. The components of a group of up to
+TASK_ENTRIES matrix entries are computed in one task, so that its entries are
+shuffled once; larger groups take the same steps as distributed passes:
 
 - Normalization scales each cell to counts per 10,000 molecules and takes
   log1p; a window over one cell's genes is bounded by the annotation.
@@ -34,12 +36,15 @@ ever holds a group of unbounded size:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +56,8 @@ DIMS = 32              # width of the random projection
 N_COMPONENTS = 10      # principal components kept
 K = 6                  # clusters per group
 TOL = 1e-6
+MIN_VARIANCE = 1e-12   # genes of no more do not vary
+TASK_ENTRIES = 5_000_000  # most matrix entries of a group that one task projects, about 800 MB
 PART_CELLS = 20_000    # cells whose products are summed at a time
 TASK_POINTS = 100_000  # most cells of a group that one task clusters, about 30 MB
 SEED = 42
@@ -102,12 +109,17 @@ def variable_genes(expr: DataFrame, sizes: DataFrame, group_keys: list[str],
     mean = F.col("_s1") / n
     var = (F.col("_s2") - n * mean * mean) / (n - 1)
     rank = Window.partitionBy(*group_keys).orderBy(F.desc("_var"), "gene_id")
-    g = g.where(n > 1).withColumn("_var", var).where(F.col("_var") > 1e-12)
+    g = g.where(n > 1).withColumn("_var", var).where(F.col("_var") > MIN_VARIANCE)
     if n_genes is not None:
         g = g.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n_genes)
     return (g.select(*group_keys, "gene_id", mean.alias("mean"), F.sqrt("_var").alias("sd")))
 
 
+def _sign(dim: int, seed: int) -> Column:
+    """0 if a gene's value is added to entry `dim` of a cell's projection, 1 if it is subtracted."""
+    return F.xxhash64("gene_id", F.lit(seed), F.lit(dim)).bitwiseAND(1)
+
+
 def sketch(expr: DataFrame, hvg: DataFrame, cells: DataFrame, group_keys: list[str],
            cell_col: str, dims: int = DIMS, seed: int = SEED) -> DataFrame:
     """(group…, cell, y): each cell's scaled variable-gene expression
@@ -115,16 +127,25 @@ def sketch(expr: DataFrame, hvg: DataFrame, cells: DataFrame, group_keys: list[s
     Cells without variable-gene expression get a zero vector."""
     cell = [*group_keys, cell_col]
     scale = 1.0 / math.sqrt(dims)
-    sign = lambda j: F.xxhash64("gene_id", F.lit(seed), F.lit(j)).bitwiseAND(1) == 0
     # A cell's genes are brought together as they are, not as `dims` values each.
     v = (expr.join(hvg, [*group_keys, "gene_id"])
              .select(*cell, "gene_id", (F.col("expr") / F.col("sd") * scale).alias("_v")).repartition(*cell))
-    summed = v.groupBy(*cell).agg(F.array(*(F.sum(F.when(sign(j), F.col("_v")).otherwise(-F.col("_v"))) for j in range(dims))).alias("y"))
+    summed = v.groupBy(*cell).agg(F.array(*(F.sum(F.when(_sign(j, seed) == 0, F.col("_v")).otherwise(-F.col("_v"))) for j in range(dims))).alias("y"))
     zeros = F.array_repeat(F.lit(0.0), dims)
     return (cells.join(summed, cell, "left")
                  .select(*cell, F.coalesce("y", zeros).alias("y")))
 
 
+def _directions(cov: np.ndarray, n_components: int) -> tuple[np.ndarray, np.ndarray]:
+    """The top principal components of a covariance, one a row, and their variances."""
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:n_components]
+    comps = vecs[:, order].T
+    # Deterministic sign: the largest entry of each component is positive.
+    flip = np.sign(comps[np.arange(len(comps)), np.abs(comps).argmax(axis=1)])
+    return comps * np.where(flip == 0, 1.0, flip)[:, None], np.clip(vals[order], 0.0, None)
+
+
 def _eigen_schema(keys: T.StructType) -> T.StructType:
     return T.StructType([*keys.fields,
                          T.StructField("center", T.ArrayType(T.DoubleType())),
@@ -141,16 +162,11 @@ def _eigen(group_keys: list[str], n_components: int):
                 mean = np.asarray(rec.mean, dtype=float)
                 second = np.asarray(rec.outer, dtype=float).reshape(len(mean), len(mean))
                 cov = (second / n - np.outer(mean, mean)) * (n / (n - 1))
-                vals, vecs = np.linalg.eigh(cov)
-                order = np.argsort(vals)[::-1][:n_components]
-                comps = vecs[:, order].T
-                # Deterministic sign: the largest entry of each component is positive.
-                flip = np.sign(comps[np.arange(len(comps)), np.abs(comps).argmax(axis=1)])
-                comps = comps * np.where(flip == 0, 1.0, flip)[:, None]
+                comps, variance = _directions(cov, n_components)
                 rows.append({**{k: getattr(rec, k) for k in group_keys},
                              "center": mean.tolist(),
                              "components": [c.tolist() for c in comps],
-                             "variance": np.clip(vals[order], 0.0, None).tolist()})
+                             "variance": variance.tolist()})
             yield pd.DataFrame(rows, columns=[*group_keys, "center", "components", "variance"])
     return run
 
@@ -263,10 +279,15 @@ def _nearest(at: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmin([((at - c) ** 2).sum(axis=1) for c in centers], axis=0)
 
 
+def _rows(lists: pa.ChunkedArray) -> np.ndarray:
+    """A column of lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def _cluster_group(k: int, tol: float):
-    """The seeding of `_seed_centers` and the rounds of `_rounds` for the points of one group."""
-    def run(points: pd.DataFrame) -> pd.DataFrame:
-        at, drawn = np.stack(points["pcs"]), np.stack(points["_draws"])
+    """The seeding of `_seed_centers`, the rounds of `_rounds` and the numbers of `_by_size` for the points of one group."""
+    def run(points: pa.Table) -> pa.Table:
+        at, drawn = _rows(points["pcs"]), _rows(points["_draws"])
         chosen, weight = [], np.ones(len(at))
         while len(chosen) < k and (weight > 0).any():
             key = np.full(len(at), np.inf)
@@ -274,15 +295,17 @@ def _cluster_group(k: int, tol: float):
             distance = ((at - at[np.argmin(key)]) ** 2).sum(axis=1)
             weight = np.minimum(weight, distance) if chosen else distance
             chosen.append(at[np.argmin(key)])
-        centers, numbers, settled = np.array(chosen), np.arange(len(chosen)), False
+        centers, settled = np.array(chosen), False
         while not settled:
             own = _nearest(at, centers)
             n = np.bincount(own, minlength=len(centers))
             held = n > 0
             means = np.stack([np.bincount(own, column, len(centers)) for column in at.T], axis=1)[held] / n[held, None]
             settled = held.all() and ((means - centers[held]) ** 2).sum() <= tol
-            centers, numbers = means, numbers[held]
-        return points.drop(columns="_draws").assign(cluster=numbers[_nearest(at, centers)])
+            centers = means
+        own = _nearest(at, centers)
+        largest = np.argsort(-np.bincount(own, minlength=len(centers)), kind="stable")
+        return points.drop_columns("_draws").append_column("cluster", pa.array(np.argsort(largest)[own] + 1, pa.int32()))
     return run
 
 
@@ -305,6 +328,16 @@ def _rounds(pts: DataFrame, group_keys: list[str], k: int, tol: float, seed: int
     return _assign(pts, centers.drop("done"), group_keys)
 
 
+def _by_size(assigned: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Points with their clusters numbered from 1, largest first, ties by seeding order."""
+    assigned = materialize(assigned)
+    sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
+    labels = sizes.select(*group_keys, "cluster", F.row_number().over(order).alias("_label"))
+    return (assigned.join(labels, [*group_keys, "cluster"])
+                    .drop("cluster").withColumnRenamed("_label", "cluster"))
+
+
 def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
            tol: float = TOL, seed: int = SEED, task_points: int = TASK_POINTS) -> DataFrame:
     """Points (group…, cell…, pcs) with `cluster`, numbered from 1 by
@@ -320,31 +353,78 @@ def kmeans(points: DataFrame, group_keys: list[str], k: int = K,
     large = materialize(group_sizes(pts, group_keys).where(F.col("n_cells") > task_points).select(*group_keys))
     draws = F.array(*(_uniform(cell, seed, draw) for draw in range(k)))
     schema = T.StructType([*pts.schema.fields, T.StructField("cluster", T.IntegerType())])
-    assigned = (pts.join(large, group_keys, "left_anti").withColumn("_draws", draws)
-                .groupBy(*group_keys).applyInPandas(_cluster_group(k, tol), schema))
-    if not large.isEmpty():
-        assigned = assigned.unionByName(_rounds(materialize(pts.join(large, group_keys, "left_semi")), group_keys, k, tol, seed))
-    assigned = materialize(assigned)
-    sizes = assigned.groupBy(*group_keys, "cluster").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy(*group_keys).orderBy(F.desc("_n"), "cluster")
-    labels = sizes.select(*group_keys, "cluster", F.row_number().over(order).alias("_label"))
-    return (assigned.join(labels, [*group_keys, "cluster"])
-                    .drop("cluster").withColumnRenamed("_label", "cluster"))
+    clustered = (pts.join(large, group_keys, "left_anti").withColumn("_draws", draws)
+                 .groupBy(*group_keys).applyInArrow(_cluster_group(k, tol), schema))
+    if large.isEmpty():
+        return clustered
+    spread = _rounds(materialize(pts.join(large, group_keys, "left_semi")), group_keys, k, tol, seed)
+    return clustered.unionByName(_by_size(spread, group_keys))
+
+
+def _group_components(group_keys: list[str], cell_col: str, n_genes: int | None, dims: int, n_components: int):
+    """The steps from `normalize` to `principal_components` for the matrix entries of one group."""
+    def run(entries: pa.Table) -> pa.Table:
+        cells, genes = (entries[c].combine_chunks().dictionary_encode("encode") for c in (cell_col, "gene_id"))
+        cell, gene, umis = cells.indices.to_numpy(), genes.indices.to_numpy(), entries["umi_count"].to_numpy().astype(float)
+        n, size = len(cells.dictionary), len(genes.dictionary)
+        pcs = np.zeros((n, n_components))
+        if n >= 3:
+            expr = np.log1p(umis * SCALE / np.bincount(cell, umis)[cell])
+            mean = np.bincount(gene, expr, size) / n
+            variance = (np.bincount(gene, expr * expr, size) - n * mean * mean) / (n - 1)
+            entry = np.empty(size, int)
+            entry[gene] = np.arange(len(gene))  # one of each gene's entries
+            ranked = pc.sort_indices(pa.table({"variance": variance, "gene": genes.dictionary}),
+                                     sort_keys=[("variance", "descending"), ("gene", "ascending")]).to_numpy()
+            varies = (variance > MIN_VARIANCE) & entries["_eligible"].to_numpy()[entry]
+            chosen = ranked[varies[ranked]][:n_genes]
+            scale = np.zeros(size)
+            scale[chosen] = 1 / np.sqrt(variance[chosen] * dims)
+            signs = _rows(entries["_signs"].take(pa.array(entry)))
+            value = expr * scale[gene]
+            y = np.stack([np.bincount(cell, value * (1 - 2 * (signs[:, j // 64] >> j % 64 & 1))[gene], n) for j in range(dims)], axis=1)
+            y -= y.mean(axis=0)
+            pcs = y @ _directions(y.T @ y / (n - 1), n_components)[0].T
+        offsets = np.arange(n + 1, dtype=np.int32) * pcs.shape[1]
+        return pa.table({**{c: pa.repeat(entries[c][0], n) for c in group_keys}, cell_col: cells.dictionary,
+                         "pcs": pa.ListArray.from_arrays(offsets, pcs.ravel())})
+    return run
 
 
 def analyze(matrix: DataFrame, group_keys: list[str], cell_col: str,
             genes: DataFrame | None = None, n_genes: int | None = None, dims: int = DIMS,
-            n_components: int = N_COMPONENTS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+            n_components: int = N_COMPONENTS, seed: int = SEED,
+            task_entries: int = TASK_ENTRIES) -> tuple[DataFrame, DataFrame]:
     """Normalized expression and each cell's principal components.
 
-    Returns (expr, pcs). The expression is stored, since several steps read
-    it; the matrix is computed once.
+    Returns (expr, pcs). The matrix is computed once and stored. Groups of at
+    most `task_entries` matrix entries get their components in one task each;
+    larger ones stay distributed.
     """
-    expr = materialize(normalize(matrix, group_keys, cell_col))
+    matrix = materialize(matrix.select(*group_keys, cell_col, "gene_id", "umi_count"))
+    large = materialize(matrix.groupBy(*group_keys).count().where(F.col("count") > task_entries).select(*group_keys))
+    small = matrix.join(large, group_keys, "left_anti").withColumn("_eligible", F.col("gene_id").isNotNull())
+    if genes is not None:
+        listed = genes.select("gene_id", F.lit(True).alias("_listed")).distinct()
+        small = small.join(listed, "gene_id", "left").withColumn("_eligible", F.col("_listed").isNotNull()).drop("_listed")
+    bits = [F.shiftleft(_sign(j, seed), j % 64) for j in range(dims)]
+    signs = F.array(*(reduce(Column.bitwiseOR, bits[j:j + 64]) for j in range(0, dims, 64)))
+    schema = T.StructType([*(matrix.schema[c] for c in [*group_keys, cell_col]), T.StructField("pcs", T.ArrayType(T.DoubleType()))])
+    pcs = (small.withColumn("_signs", signs).groupBy(*group_keys)
+           .applyInArrow(_group_components(group_keys, cell_col, n_genes, dims, n_components), schema))
+    if not large.isEmpty():
+        expr = materialize(normalize(matrix.join(large, group_keys, "left_semi"), group_keys, cell_col))
+        pcs = pcs.unionByName(_spread_components(expr, group_keys, cell_col, genes, n_genes, dims, n_components, seed))
+    return normalize(matrix, group_keys, cell_col), pcs
+
+
+def _spread_components(expr: DataFrame, group_keys: list[str], cell_col: str, genes: DataFrame | None,
+                       n_genes: int | None, dims: int, n_components: int, seed: int) -> DataFrame:
+    """Principal components of cells, each step being a pass over the expression of all groups."""
     cells = cell_table(expr, group_keys, cell_col)
     hvg = variable_genes(expr, group_sizes(cells, group_keys), group_keys, n_genes, genes)
     y = sketch(expr, hvg, cells, group_keys, cell_col, dims, seed)
-    return expr, principal_components(y, group_keys, cell_col, n_components)
+    return principal_components(y, group_keys, cell_col, n_components)
 
 
 def embedding(pcs: DataFrame, group_keys: list[str], cell_col: str) -> DataFrame:
@@ -453,7 +533,7 @@ def marker_genes(filtered: DataFrame, genes: DataFrame, k: int = K,
     p-value, labelled with the gene's name."""
     expr, pcs = analyze(filtered, SAMPLE_GROUP, "barcode", **params)
     clusters = materialize(kmeans(pcs, SAMPLE_GROUP, k, seed=params.get("seed", SEED)))
-    table = marker_table(expr, clusters, SAMPLE_GROUP, "barcode", max_p_adj, up_only)
+    table = marker_table(materialize(expr), clusters, SAMPLE_GROUP, "barcode", max_p_adj, up_only)
     names = genes.select("gene_id", "gene_name")
     return (table.join(names, "gene_id", "left")
                  .select(*SAMPLE_GROUP, "cluster", "gene_id", "gene_name", "cells_in", "cells_out",

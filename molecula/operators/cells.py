@@ -22,6 +22,7 @@ from molecula.operators.runs import RUN_KEYS_CTE, run_study_keys
 BARCODE_KEYS = ["run_id", "sample", "barcode"]
 SAMPLE_KEYS = ["run_id", "sample"]
 EXPECTED_CELLS = 3000
+TASK_READS = 200_000  # reads whose molecules one task counts, about 100 MB
 MITO_CHROM = "MT"
 # A barcode of exactly 16 bases.
 VALID_BARCODE = r"^[ACGT]{16}\z"
@@ -138,15 +139,24 @@ def cell_calling(reads: DataFrame, sheet: DataFrame,
 
 
 def filter_to_cells(counts: DataFrame, calls: DataFrame) -> DataFrame:
-    """Matrix rows of called cells only."""
-    cells = calls.where("is_cell").select(*BARCODE_KEYS)
+    """Matrix rows of called cells only.
+
+    Cells are far fewer than matrix rows, so each task looks its rows up in a
+    table of its cells and sorts neither.
+    """
+    cells = calls.where("is_cell").select(*BARCODE_KEYS).hint("shuffle_hash")
     return counts.join(cells, BARCODE_KEYS, "left_semi")
 
 
 def filtered_matrix(reads: DataFrame, sheet: DataFrame,
                     expected_cells: int = EXPECTED_CELLS) -> DataFrame:
-    """The count matrix restricted to called cells."""
-    counts = materialize(count_matrix_of(reads, sheet))
+    """The count matrix restricted to called cells.
+
+    A barcode's reads are gathered once, in tasks small enough that the
+    molecules of each are looked up quickly.
+    """
+    mapped = assigned_reads(reads, sheet, mapped_only=True).select(*BARCODE_KEYS, "gene_id", "umi")
+    counts = materialize(count_umis(mapped.repartition(reads.count() // TASK_READS + 1, *BARCODE_KEYS)))
     calls = call_cells(barcode_molecules(counts), expected_cells)
     return filter_to_cells(counts, calls)
 

@@ -255,6 +255,24 @@ def test_groups_clustered_in_one_task_equal_distributed_rounds(spark, monkeypatc
     assert {(r.sample, r.barcode): r.cluster for r in analysis.kmeans(df, GROUP, k=4).collect()} == spread
 
 
+def test_components_of_a_group_in_one_task_equal_distributed_passes(spark, monkeypatch):
+    df, _ = _planted(spark)
+    genes = spark.createDataFrame([(f"G{g:02d}",) for g in range(1, 15)] * 2, "gene_id string")
+    options = [{"dims": 70}, {"dims": 8, "n_genes": 6, "n_components": 3, "genes": genes}]
+
+    def components(**params):
+        rows = analysis.analyze(df, GROUP, "barcode", **params)[1].collect()
+        return {(r.sample, r.barcode): r.pcs for r in rows}
+
+    spread = [components(task_entries=100, **params) for params in options]
+    monkeypatch.setattr(analysis, "_spread_components", None)
+    for params, want in zip(options, spread):
+        got = components(**params)
+        assert got.keys() == want.keys() and len(got) == 39
+        for cell in want:
+            np.testing.assert_allclose(got[cell], want[cell], rtol=1e-9, atol=1e-9)
+
+
 def test_adjustment_passes_over_a_family_once(spark, capsys):
     tested = spark.createDataFrame([("a", "g1", 0.01), ("a", "g2", 0.5), ("a", "g3", None), ("a", "g4", 0.02)],
                                    "family string, gene_id string, p_value double")
